@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -36,13 +38,19 @@ def build_session(master: str | None = None, app_name: str = "sigtally", conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+
+    On a cluster this setting names storage every executor shares. Only when
+    it is unset (a single-machine session) a fresh local folder is made and
+    set, so checkpoints and job outputs still have a home.
+    """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder all executors share")
+        path = tempfile.mkdtemp(prefix="sigtally-")
+        warnings.warn(f"{CHECKPOINT_DIR_KEY} is unset; using {path}, which only this machine sees")
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
