@@ -35,11 +35,13 @@ def _tag_byte(field: Field) -> Column:
 def varint(n: Column, max_bytes: int = 10) -> Column:
     """Base-128 varint of a BIGINT read as an unsigned 64-bit number."""
     n = n.cast("bigint")
-    groups = [F.shiftrightunsigned(n, 7 * i) for i in range(max_bytes + 1)]
+    groups = [F.shiftrightunsigned(n, 7 * i) for i in range(max_bytes)]
     hex_bytes = []
     for i in range(max_bytes):
         low = groups[i].bitwiseAND(F.lit(0x7F))
-        byte = F.when(groups[i + 1] != 0, low.bitwiseOR(F.lit(0x80))).otherwise(low)
+        # The last byte never continues (and a 70-bit shift would wrap around).
+        more = groups[i + 1] != 0 if i + 1 < max_bytes else F.lit(False)
+        byte = F.when(more, low.bitwiseOR(F.lit(0x80))).otherwise(low)
         hex_byte = F.lpad(F.hex(byte), 2, "0")
         hex_bytes.append(hex_byte if i == 0 else F.when(groups[i] != 0, hex_byte).otherwise(F.lit("")))
     return F.unhex(F.concat(*hex_bytes))
