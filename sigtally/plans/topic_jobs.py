@@ -22,7 +22,7 @@ from ..operators.positions import commit_positions, new_records, next_positions
 from ..operators.sink import merge_totals
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 RECORD_TABLE = "s11_topic_records"
 TOTALS_TABLE = "sum_ip_message"
@@ -32,7 +32,7 @@ DEFAULT_GROUP = "s11-traffic"
 
 def decoded_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Records of ``topic`` with their decoded fields and decode ``error``."""
-    return TP.decode_records(TP.of_topic(read_table(spark, folder, RECORD_TABLE), topic))
+    return TP.decode_records(spread(TP.of_topic(read_table(spark, folder, RECORD_TABLE), topic)))
 
 
 def topic_decode(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

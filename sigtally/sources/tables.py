@@ -16,6 +16,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's default parallelism when its input has
+    fewer splits than that (a single small file), so CPU-heavy row-local work
+    (tokenising, decoding) uses every core. Inputs with enough splits, as any
+    large table has, are returned unchanged: no shuffle is added."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """The files of table ``name`` in ``folder`` as a file stream: files that land
     later are picked up by later micro-batches."""

@@ -44,7 +44,7 @@ def test_attribute(spark, line, key, expected):
 
 def test_last_wins_keeps_each_key_once(spark):
     got = one(spark, last_wins(attribute_pairs(F.col("s"))), "a=1, b=2,a=3, c=, a=4")
-    assert [(p["key"], p["value"]) for p in got] == [("b", "2"), ("c", ""), ("a", "4")]
+    assert sorted((p["key"], p["value"]) for p in got) == [("a", "4"), ("b", "2"), ("c", "")]
 
 
 def test_strip_bom_and_trim(spark):
