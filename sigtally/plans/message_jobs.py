@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.timefmt import label_ms, window_end_ms
 from ..functions.wire import encode_message
 from ..operators import traffic as TR
-from ..operators.late import arrival_key, late_audit, mark_late
+from ..operators.late import late_audit, mark_late
 from ..operators.topic import to_records
 from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, WINDOW_MS
 from ..sources.tables import read_table
@@ -40,7 +40,7 @@ def replay_marked(messages: DataFrame, order: list[str], width_ms: int = WINDOW_
     """Usable rows of a message table with ``late`` set by the watermark rule,
     arrival order being the columns ``order`` (equal keys are simultaneous)."""
     valid = TR.valid_traffic(TR.project_traffic(messages, keep=tuple(order), width_ms=width_ms))
-    return mark_late(valid, arrival_key(*order), width_ms=width_ms, delay_ms=delay_ms)
+    return mark_late(valid, list(order), width_ms=width_ms, delay_ms=delay_ms)
 
 
 def replay_totals(messages: DataFrame, order: list[str], width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:

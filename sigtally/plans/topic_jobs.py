@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from ..operators import topic as TP
 from ..operators import traffic as TR
 from ..operators.landing import unlanded
-from ..operators.late import arrival_key, mark_late
+from ..operators.late import mark_late
 from ..operators.positions import commit_positions, new_records, next_positions
 from ..operators.sink import merge_totals
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
@@ -71,7 +71,7 @@ def event_time_totals(
     rows = traffic_rows(decoded, width_ms).select("record_time", "partition", "offset", "prefix", "event_ms", "end_ms", "size")
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    marked = mark_late(rows, arrival_key("record_time", "partition", "offset"), width_ms=width_ms, delay_ms=delay_ms)
+    marked = mark_late(rows, ["record_time", "partition", "offset"], width_ms=width_ms, delay_ms=delay_ms)
     return TR.window_totals(marked.where(~F.col("late")))
 
 
@@ -104,7 +104,7 @@ def traffic_job_strict(spark: SparkSession, folder: str, topic: str = DEFAULT_TO
     projected = TR.project_traffic(messages, keep=("record_time", "partition", "offset"))
     ident = F.concat_ws("@", F.col("partition").cast("string"), F.col("offset").cast("string"))
     rows = TR.fail_on_unusable(projected, ident)
-    marked = mark_late(rows, arrival_key("record_time", "partition", "offset"))
+    marked = mark_late(rows, ["record_time", "partition", "offset"])
     return TR.window_totals(marked.where(~F.col("late")))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import label_ms
-from ..operators.late import arrival_key, mark_late
+from ..operators.late import mark_late
 from ..schema import DELAY_MS, WINDOW_MS
 
 # Turns a micro-batch into (usable traffic rows, quarantined rows, DataFrames it
@@ -75,7 +75,7 @@ class EventTimeTotals:
 
         seed = F.lit(seen_before) if seen_before is not None else None
         marked = mark_late(
-            rows, arrival_key(*self.order), width_ms=self.width_ms, delay_ms=self.delay_ms, seen_before_ms=seed
+            rows, list(self.order), width_ms=self.width_ms, delay_ms=self.delay_ms, seen_before_ms=seed
         )
         partial = marked.where(~F.col("late")).groupBy("prefix", "end_ms").agg(F.sum("size").alias("size"))
         if open_before is not None:

@@ -185,3 +185,21 @@ def test_decode_odd_payloads():
         assert R.decode(value)[1] == err
     assert frame.iloc[1]["size"] == 9.0
     assert frame.iloc[2]["size"] == 5.5
+
+
+def test_packed_arrival_key_orders_like_its_columns(spark):
+    import datetime
+    import random
+
+    from sigtally.operators.late import arrival_key
+
+    rng = random.Random(7)
+    base = datetime.datetime(2025, 3, 10, 8, 0, 0)
+    rows = [(base + datetime.timedelta(microseconds=rng.randrange(-10**12, 10**12)), rng.randrange(-(2**63), 2**63))
+            for _ in range(300)]
+    rows += [(rows[0][0], rows[0][1] + 1), (datetime.datetime(1969, 12, 31, 23, 59, 59), 0)]
+    df = spark.createDataFrame(rows, "t timestamp, s bigint")
+    key = arrival_key(df, ["t", "s"])
+    assert df.select(key).schema[0].dataType.simpleString() == "decimal(38,0)"
+    got = [(r.t, r.s) for r in df.orderBy(key).collect()]
+    assert got == sorted(rows)

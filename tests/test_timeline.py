@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from sigtally.operators.late import arrival_key, mark_late
+from sigtally.operators.late import mark_late
 from sigtally.operators.traffic import project_traffic, valid_traffic, window_totals
 from sigtally.streaming.event_time import emitted_totals
 from sigtally.streaming.jobs import MESSAGE_ORDER, split_messages, start_event_time_totals
@@ -46,7 +46,7 @@ def test_plain_batch(spark):
 
 def test_table_replay_drops_line_13(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
-    marked = mark_late(valid_traffic(project_traffic(df, keep=("arrival_time", "arrival_seq"))), arrival_key(*MESSAGE_ORDER))
+    marked = mark_late(valid_traffic(project_traffic(df, keep=("arrival_time", "arrival_seq"))), MESSAGE_ORDER)
     assert [r.arrival_seq for r in marked.where("late").collect()] == [13]
     got = totals(window_totals(marked.where(~F.col("late"))))
     assert got == {"16:18:50": 5, "16:19:00": 37, "16:19:10": 44, "16:19:20": 29}
