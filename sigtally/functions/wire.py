@@ -88,13 +88,11 @@ DECODED_TYPE = T.StructType(
 )
 
 
-_CLASS_CACHE: dict[str, type] = {}
-
-
-def _message_class():
+def message_class():
     """A protobuf class for the message layout, built from a descriptor at run
-    time. Strings are declared ``bytes`` (same wire type) so invalid UTF-8 can
-    be replaced rather than rejected."""
+    time (once per Arrow batch; nothing unpicklable is kept between calls).
+    Strings are declared ``bytes`` (same wire type) so invalid UTF-8 can be
+    replaced rather than rejected."""
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
     fdp = descriptor_pb2.FileDescriptorProto(name="sigtally_s11.proto", package="sigtally", syntax="proto2")
@@ -108,18 +106,16 @@ def _message_class():
             type=kinds[f.kind],
             label=fd.LABEL_REQUIRED if f.required else fd.LABEL_OPTIONAL,
         )
-    if "message" not in _CLASS_CACHE:
-        pool = descriptor_pool.DescriptorPool()
-        pool.Add(fdp)
-        _CLASS_CACHE["message"] = message_factory.GetMessageClass(pool.FindMessageTypeByName("sigtally.S11Message"))
-    return _CLASS_CACHE["message"]
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(fdp)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("sigtally.S11Message"))
 
 
 def decode_values(values: pd.Series) -> pd.DataFrame:
     """Decode a batch of wire values into the thirteen fields plus ``error``."""
     from google.protobuf.message import DecodeError
 
-    cls = _message_class()
+    cls = message_class()
     names = [f.name for f in MESSAGE_FIELDS]
     out: dict[str, list] = {n: [] for n in names}
     out["error"] = []
@@ -153,11 +149,15 @@ def decode_values(values: pd.Series) -> pd.DataFrame:
     return frame
 
 
-@F.pandas_udf(DECODED_TYPE)
-def _decode_udf(values: pd.Series) -> pd.DataFrame:
+def _decode_batch(values: pd.Series) -> pd.DataFrame:
     return decode_values(values)
 
 
+# Marked non-deterministic only so that the optimizer never copies the call
+# into a pushed-down filter: each value is decoded exactly once per plan.
+_decode_udf = F.pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
+
+
 def decode_message(value: Column) -> Column:
     """Struct of the thirteen decoded fields plus ``error`` (NULL when the
     value decoded, else ``malformed`` or ``missing_field``)."""

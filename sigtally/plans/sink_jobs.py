@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import sink as S
-from ..session import new_work_path
+from ..session import new_work_path, shared_dir
 from ..sources.tables import read_table
 from . import topic_jobs
 
@@ -21,7 +21,10 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def _new_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return topic_jobs.event_time_totals(topic_jobs.decoded_topic(spark, folder))
+    """The flagship's totals, materialised once (they are small, one row per
+    prefix and window) because a merge reads them twice."""
+    shared_dir(spark)
+    return topic_jobs.event_time_totals(topic_jobs.decoded_topic(spark, folder)).checkpoint(eager=True)
 
 
 def sink_append(spark: SparkSession, folder: str) -> DataFrame:

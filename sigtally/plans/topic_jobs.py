@@ -103,7 +103,7 @@ def traffic_job_strict(spark: SparkSession, folder: str, topic: str = DEFAULT_TO
     messages = TP.fail_on_undecodable(decoded_topic(spark, folder, topic))
     projected = TR.project_traffic(messages, keep=("record_time", "partition", "offset"))
     ident = F.concat_ws("@", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    rows = TR.fail_on_unusable(projected, ident)
+    rows = TR.fail_on_unusable(projected, ident).persist(StorageLevel.MEMORY_AND_DISK)
     marked = mark_late(rows, ["record_time", "partition", "offset"])
     return TR.window_totals(marked.where(~F.col("late")))
 
