@@ -77,10 +77,14 @@ class EventTimeTotals:
         marked = mark_late(
             rows, list(self.order), width_ms=self.width_ms, delay_ms=self.delay_ms, seen_before_ms=seed
         )
+        # Micro-batch plans run without adaptive execution, so the small
+        # aggregated tables are narrowed to at most the batch's own partition
+        # count rather than the session's shuffle width.
+        width = max(1, rows.rdd.getNumPartitions())
         partial = marked.where(~F.col("late")).groupBy("prefix", "end_ms").agg(F.sum("size").alias("size"))
         if open_before is not None:
             partial = open_before.unionByName(partial).groupBy("prefix", "end_ms").agg(F.sum("size").alias("size"))
-        merged = partial.persist(StorageLevel.MEMORY_AND_DISK)
+        merged = partial.coalesce(width).persist(StorageLevel.MEMORY_AND_DISK)
 
         closes_at = F.lit(seen - self.delay_ms if seen is not None else None).cast("bigint")
         closed = merged.where(F.col("end_ms") <= closes_at)
@@ -97,7 +101,7 @@ class EventTimeTotals:
         )
         state = still_open.select("prefix", "end_ms", "size", F.lit(None).cast("bigint").alias("seen_ms"))
         # The state is written last: it marks the batch as done.
-        state.unionByName(marker).write.mode("overwrite").parquet(os.path.join(self.state_path, tag))
+        state.unionByName(marker).coalesce(width).write.mode("overwrite").parquet(os.path.join(self.state_path, tag))
         for df in (merged, rows, *cached):
             df.unpersist()
 
