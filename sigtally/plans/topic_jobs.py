@@ -2,7 +2,8 @@
 
 Arrival order of records is ``(timestamp, partition, offset)``. Decoding runs
 in an Arrow-batched Python UDF, so jobs that use decoded rows more than once
-persist the narrow decoded projection rather than decode twice.
+write a narrow staged table once (``stage_traffic``) and read it back rather
+than decode twice.
 """
 
 from __future__ import annotations
@@ -59,20 +60,43 @@ def prefix_traffic_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_
 def traffic_rows(decoded: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
     """Usable decoded records as traffic rows keyed by arrival order."""
     messages = TP.decoded_messages(decoded)
-    projected = TR.project_traffic(messages, keep=("record_time", "partition", "offset"), width_ms=width_ms)
+    projected = TR.project_traffic(messages, keep=tuple(RECORD_ORDER), width_ms=width_ms)
     return TR.valid_traffic(projected)
 
 
-def event_time_totals(
-    decoded: DataFrame, *, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, persist: bool = True
-) -> DataFrame:
+RECORD_ORDER = ["record_time", "partition", "offset"]
+
+
+def stage_traffic(decoded: DataFrame, path: str, width_ms: int = WINDOW_MS) -> DataFrame:
+    """Write every record of ``decoded`` once, as a narrow traffic row, to the
+    table at ``path`` and return that table.
+
+    Columns: ``topic, partition, offset, record_time, prefix, event_ms,
+    end_ms, size, reason``; ``reason`` is NULL for usable rows, else
+    ``malformed``, ``missing_field``, ``bad_timestamp`` or ``bad_source_ip``.
+    Later passes (quarantine, the late rule's two passes) read this table, so
+    records are decoded once, and lineage is cut at a reliable store rather
+    than held in executor memory.
+    """
+    projected = TR.project_traffic(decoded, keep=("topic", *RECORD_ORDER, "error"), width_ms=width_ms)
+    rows = projected.select(
+        "topic", *RECORD_ORDER, "prefix", "event_ms", "end_ms", "size", F.coalesce("error", "reason").alias("reason")
+    )
+    rows.write.mode("overwrite").parquet(path)
+    return decoded.sparkSession.read.parquet(path)
+
+
+def late_filtered_totals(rows: DataFrame, *, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Totals of usable traffic rows after the arrival-order late-row rule."""
+    marked = mark_late(rows, RECORD_ORDER, width_ms=width_ms, delay_ms=delay_ms)
+    return TR.window_totals(marked.where(~F.col("late")))
+
+
+def event_time_totals(decoded: DataFrame, *, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
     """The flagship totals: per prefix and event-time window, keeping only rows
     whose window was still open (``delay_ms`` watermark) when they arrived."""
-    rows = traffic_rows(decoded, width_ms).select("record_time", "partition", "offset", "prefix", "event_ms", "end_ms", "size")
-    if persist:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    marked = mark_late(rows, ["record_time", "partition", "offset"], width_ms=width_ms, delay_ms=delay_ms)
-    return TR.window_totals(marked.where(~F.col("late")))
+    staged = stage_traffic(decoded, new_work_path(decoded.sparkSession, "traffic_rows"), width_ms)
+    return late_filtered_totals(staged.where(F.col("reason").isNull()), width_ms=width_ms, delay_ms=delay_ms)
 
 
 def traffic_job(
@@ -82,18 +106,15 @@ def traffic_job(
     total per prefix and window and upsert the totals into the totals table.
     Returns the new totals."""
     out = new_work_path(spark, "traffic_job")
-    decoded = decoded_topic(spark, folder, topic).persist(StorageLevel.MEMORY_AND_DISK)
-    projected = TR.project_traffic(TP.decoded_messages(decoded), keep=("topic", "partition", "offset"))
-    quarantine = TP.decode_errors(decoded).select("topic", "partition", "offset", "reason").unionByName(
-        projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-    )
-    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    totals = event_time_totals(decoded, width_ms=width_ms, delay_ms=delay_ms, persist=False)
+    staged = stage_traffic(decoded_topic(spark, folder, topic), os.path.join(out, "traffic_rows"), width_ms)
+    staged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").write.mode(
+        "overwrite"
+    ).parquet(os.path.join(out, "quarantine"))
+    totals = late_filtered_totals(staged.where(F.col("reason").isNull()), width_ms=width_ms, delay_ms=delay_ms)
     totals.write.mode("overwrite").parquet(os.path.join(out, "totals"))
-    totals = totals.sparkSession.read.parquet(os.path.join(out, "totals"))
+    totals = spark.read.parquet(os.path.join(out, "totals"))
     merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
     merged.write.mode("overwrite").parquet(os.path.join(out, TOTALS_TABLE))
-    decoded.unpersist()
     return totals
 
 
@@ -101,11 +122,11 @@ def traffic_job_strict(spark: SparkSession, folder: str, topic: str = DEFAULT_TO
     """The flagship totals, but the job fails at the first undecodable record,
     bad event time or bad address instead of setting it aside."""
     messages = TP.fail_on_undecodable(decoded_topic(spark, folder, topic))
-    projected = TR.project_traffic(messages, keep=("record_time", "partition", "offset"))
+    projected = TR.project_traffic(messages, keep=RECORD_ORDER)
     ident = F.concat_ws("@", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    rows = TR.fail_on_unusable(projected, ident).persist(StorageLevel.MEMORY_AND_DISK)
-    marked = mark_late(rows, ["record_time", "partition", "offset"])
-    return TR.window_totals(marked.where(~F.col("late")))
+    path = new_work_path(spark, "traffic_rows_strict")
+    TR.fail_on_unusable(projected, ident).select(*RECORD_ORDER, "prefix", "event_ms", "end_ms", "size").write.parquet(path)
+    return late_filtered_totals(spark.read.parquet(path))
 
 
 def arrival_totals(decoded: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
