@@ -100,6 +100,16 @@ def late_drop_audit(spark: SparkSession, folder: str, width_ms: int = WINDOW_MS,
     return late_audit(_marked(spark, folder, width_ms, delay_ms))
 
 
+def late_rows_messages(spark: SparkSession, folder: str, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
+    """The late-data side output: every usable message the watermark drops,
+    with the window it missed, so dropped traffic can be audited row by row."""
+    marked = _marked(spark, folder, width_ms, delay_ms).where(F.col("late"))
+    return marked.select(
+        "arrival_seq", "arrival_time", F.col("prefix").alias("sourceIp"), label_ms(F.col("end_ms")).alias("window"),
+        "event_time", "size",
+    )
+
+
 def wire_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's protobuf wire bytes and their length."""
     encoded = _messages(spark, folder).select("arrival_seq", encode_message().alias("value"))
@@ -192,3 +202,9 @@ SELECT arrival_seq, prefix, make_timestamp(event_ms * 1000) AS event_time,
        size
 FROM parsed
 """
+
+LATE_ROWS_MESSAGES_SQL = _REPLAYED_SQL + f"""
+SELECT arrival_seq, arrival_time, prefix AS "sourceIp", {_LABEL_SQL} AS "window",
+       make_timestamp(event_ms * 1000) AS event_time, size
+FROM replayed WHERE late
+"""

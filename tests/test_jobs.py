@@ -32,6 +32,7 @@ SQL_JOBS = [
     ("arrival_traffic_messages", message_jobs.arrival_traffic_messages, message_jobs.ARRIVAL_TRAFFIC_MESSAGES_SQL),
     ("late_replay_messages", message_jobs.late_replay_messages, message_jobs.LATE_REPLAY_MESSAGES_SQL),
     ("late_drop_audit", message_jobs.late_drop_audit, message_jobs.LATE_DROP_AUDIT_SQL),
+    ("late_rows_messages", message_jobs.late_rows_messages, message_jobs.LATE_ROWS_MESSAGES_SQL),
     ("sink_distinct", sink_jobs.sink_distinct, sink_jobs.SINK_DISTINCT_SQL),
     ("sink_conflicts", sink_jobs.sink_conflicts, sink_jobs.SINK_CONFLICTS_SQL),
     ("incremental_topic_read", topic_jobs.incremental_topic_read, topic_jobs.INCREMENTAL_TOPIC_READ_SQL),
