@@ -68,3 +68,15 @@ def write_jdbc(totals: DataFrame, url: str, table: str, properties: dict[str, st
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     totals.select(*COLUMNS).write.jdbc(url=url, table=table, mode="append", properties=props)
+
+
+def jdbc_sink(url: str, table: str, properties: dict[str, str] | None = None):
+    """A ``sink(totals, batch_id)`` for streams that inserts each batch's totals
+    over JDBC. Inserts are at-least-once: a batch replayed after a failure
+    inserts again, so give the table a replacing key on ``(sourceIp, window)``
+    or repair it with ``distinct_totals``."""
+
+    def sink(totals: DataFrame, batch_id: int) -> None:
+        write_jdbc(totals, url, table, properties)
+
+    return sink

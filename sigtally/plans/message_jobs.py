@@ -16,7 +16,7 @@ from ..operators import traffic as TR
 from ..operators.late import late_audit, mark_late
 from ..operators.topic import to_records
 from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, WINDOW_MS
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 MESSAGE_TABLE = "s11_messages"
 
@@ -112,13 +112,13 @@ def late_rows_messages(spark: SparkSession, folder: str, width_ms: int = WINDOW_
 
 def wire_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's protobuf wire bytes and their length."""
-    encoded = _messages(spark, folder).select("arrival_seq", encode_message().alias("value"))
+    encoded = spread(_messages(spark, folder)).select("arrival_seq", encode_message().alias("value"))
     return encoded.select("arrival_seq", "value", F.octet_length("value").alias("encoded_length"))
 
 
 def messages_to_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Every message as a keyed record on partition 0 of ``topic``, unvalidated."""
-    return to_records(_messages(spark, folder).select("arrival_seq", *FIELD_NAMES), topic, 0, keep=("arrival_seq",))
+    return to_records(spread(_messages(spark, folder)).select("arrival_seq", *FIELD_NAMES), topic, 0, keep=("arrival_seq",))
 
 
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.

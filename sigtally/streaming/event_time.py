@@ -44,7 +44,9 @@ class EventTimeTotals:
         *,
         width_ms: int = WINDOW_MS,
         delay_ms: int = DELAY_MS,
+        sink: Callable[[DataFrame, int], None] | None = None,
     ):
+        self.sink = sink
         self.split = split
         self.order = order
         self.width_ms = width_ms
@@ -94,6 +96,10 @@ class EventTimeTotals:
         closed.select(
             F.col("prefix").alias("sourceIp"), label_ms(F.col("end_ms")).alias("window"), "size"
         ).write.mode("overwrite").parquet(os.path.join(self.totals_path, tag))
+        if self.sink is not None:
+            # An external sink sees the batch's closed totals, read back from
+            # their own folder; a replayed batch hands it the same rows again.
+            self.sink(spark.read.parquet(os.path.join(self.totals_path, tag)), batch_id)
         bad.write.mode("overwrite").parquet(os.path.join(self.quarantine_path, tag))
         marker = spark.range(1).select(
             F.lit(None).cast("string").alias("prefix"), F.lit(None).cast("bigint").alias("end_ms"),

@@ -26,6 +26,7 @@ from ..plans.topic_jobs import RECORD_TABLE, land_into
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
 from ..sources.tables import stream_table
+from ..sources.topic import write_kafka
 from .event_time import EventTimeTotals, emitted_totals
 
 RECORD_ORDER = ["record_time", "partition", "offset"]
@@ -79,9 +80,11 @@ def start_event_time_totals(
     delay_ms: int = DELAY_MS,
     available_now: bool = False,
     processing_time: str | None = None,
+    sink=None,
 ) -> StreamingQuery:
-    """Start a stream writing each window's total once closed to ``<out>/totals``."""
-    handler = EventTimeTotals(split, order, out_path, width_ms=width_ms, delay_ms=delay_ms)
+    """Start a stream writing each window's total once closed to ``<out>/totals``
+    and, when given, to ``sink(totals, batch_id)`` (e.g. ``jdbc_sink``)."""
+    handler = EventTimeTotals(split, order, out_path, width_ms=width_ms, delay_ms=delay_ms, sink=sink)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_path, "checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -111,25 +114,41 @@ def traffic_stream_messages(spark: SparkSession, folder: str, out_path: str | No
 
 
 class IngestBatch:
-    """``foreachBatch`` function publishing a micro-batch of log lines."""
+    """``foreachBatch`` function publishing a micro-batch of log lines.
 
-    def __init__(self, out_path: str, topic: str = DEFAULT_TOPIC):
+    Records go to ``<out>/records/batch_id=N`` (a replayed batch overwrites its
+    own folder, so each line is written once), or to Kafka when
+    ``bootstrap_servers`` is given (Kafka's producer is at-least-once, so a
+    replayed batch may publish again; consumers key on path and line).
+    """
+
+    def __init__(self, out_path: str, topic: str = DEFAULT_TOPIC, bootstrap_servers: str | None = None):
         self.out_path = out_path
         self.topic = topic
+        self.bootstrap_servers = bootstrap_servers
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         records, bad = ingest_lines(lines, self.topic)
         tag = f"batch_id={batch_id}"
-        records.write.mode("overwrite").parquet(os.path.join(self.out_path, "records", tag))
+        if self.bootstrap_servers:
+            write_kafka(records, self.bootstrap_servers)
+        else:
+            records.write.mode("overwrite").parquet(os.path.join(self.out_path, "records", tag))
         bad.write.mode("overwrite").parquet(os.path.join(self.out_path, "quarantine", tag))
         lines.unpersist()
 
 
-def start_log_ingest(stream: DataFrame, out_path: str, topic: str = DEFAULT_TOPIC, *, available_now: bool = False) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(IngestBatch(out_path, topic)).option(
-        "checkpointLocation", os.path.join(out_path, "checkpoint")
-    )
+def start_log_ingest(
+    stream: DataFrame,
+    out_path: str,
+    topic: str = DEFAULT_TOPIC,
+    *,
+    bootstrap_servers: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    handler = IngestBatch(out_path, topic, bootstrap_servers)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_path, "checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -103,3 +103,17 @@ def test_replayed_batch_emits_nothing_twice(spark, tmp_path):
     handler(second, 1)
     assert totals(emitted_totals(spark, out)) == CLOSED
     assert emitted_totals(spark, out).count() == 3
+
+
+def test_stream_hands_closed_totals_to_a_sink(spark, tmp_path):
+    seen = {}
+
+    def sink(totals, batch_id):
+        seen[batch_id] = [(r.window[11:19], r.size) for r in totals.collect()]
+
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, landing, [{1, 2, 3, 4, 5, 6, 7}, {8, 9, 10, 11, 12, 13}])
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(landing)
+    q = start_event_time_totals(stream, out, split=split_messages(), order=MESSAGE_ORDER, available_now=True, sink=sink)
+    q.awaitTermination()
+    assert dict(kv for rows in seen.values() for kv in rows) == CLOSED
