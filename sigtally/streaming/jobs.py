@@ -20,7 +20,7 @@ from ..functions.timefmt import label_ms
 from ..operators import topic as TP
 from ..operators import traffic as TR
 from ..operators.sink import latest_totals
-from ..plans.log_jobs import LOG_TABLE, ingest_lines
+from ..plans.log_jobs import LOG_TABLE, RECORD_COLUMNS, ingest_lines, publish
 from ..plans.message_jobs import MESSAGE_TABLE
 from ..plans.topic_jobs import RECORD_TABLE, land_into
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
@@ -116,8 +116,9 @@ def traffic_stream_messages(spark: SparkSession, folder: str, out_path: str | No
 class IngestBatch:
     """``foreachBatch`` function publishing a micro-batch of log lines.
 
-    Records go to ``<out>/records/batch_id=N`` (a replayed batch overwrites its
-    own folder, so each line is written once), or to Kafka when
+    Records and quarantine go to ``<out>/lines/batch_id=N/kind=...`` (a
+    replayed batch overwrites its own folder, so each line is written once),
+    or records go to Kafka when
     ``bootstrap_servers`` is given (Kafka's producer is at-least-once, so a
     replayed batch may publish again; consumers key on path and line).
     """
@@ -128,14 +129,14 @@ class IngestBatch:
         self.bootstrap_servers = bootstrap_servers
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch_id={batch_id}"
+        if not self.bootstrap_servers:
+            publish(batch, os.path.join(self.out_path, "lines", tag), self.topic)
+            return
         lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         records, bad = ingest_lines(lines, self.topic)
-        tag = f"batch_id={batch_id}"
-        if self.bootstrap_servers:
-            write_kafka(records, self.bootstrap_servers)
-        else:
-            records.write.mode("overwrite").parquet(os.path.join(self.out_path, "records", tag))
-        bad.write.mode("overwrite").parquet(os.path.join(self.out_path, "quarantine", tag))
+        write_kafka(records, self.bootstrap_servers)
+        bad.write.mode("overwrite").parquet(os.path.join(self.out_path, "lines", tag, "kind=quarantine"))
         lines.unpersist()
 
 
@@ -158,7 +159,8 @@ def log_ingest_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOP
     """Publish log lines as files land; each line once across restarts."""
     out_path = out_path or new_work_path(spark, "log_ingest_stream")
     _run(start_log_ingest(stream_table(spark, folder, LOG_TABLE), out_path, topic, available_now=True))
-    return spark.read.parquet(os.path.join(out_path, "records")).drop("batch_id")
+    lines = spark.read.parquet(os.path.join(out_path, "lines"))
+    return lines.where(F.col("kind") == "record").select(*RECORD_COLUMNS)
 
 
 # ------------------------------------------------------------ topic landing

@@ -261,3 +261,12 @@ def test_topic_landing_adds_each_record_once(spark, folder, tmp_path):
     expected = sum(1 for _r, _f, err in {(r["partition"], r["offset"]): (r, f, e) for r, f, e in _decoded_reference(folder)}.values() if not err)
     assert first == again.count() == expected
     assert again.dropDuplicates(["topic", "partition", "offset"]).count() == expected
+
+
+def test_publish_writes_records_and_quarantine_in_one_pass(spark, tmp_path):
+    out = str(tmp_path / "published")
+    records_path, quarantine_path = log_jobs.publish(spark.read.parquet(f"{data('odd')}/s11_log_lines.parquet"), out)
+    quarantined = spark.read.parquet(quarantine_path).select(*log_jobs.QUARANTINE_COLUMNS)
+    assert as_set(quarantined.collect()) == as_set(log_jobs.log_quarantine(spark, data("odd")).collect())
+    records = spark.read.parquet(records_path).select(*log_jobs.RECORD_COLUMNS)
+    assert as_set(records.collect()) == as_set(log_jobs.log_ingest_job(spark, data("odd")).collect())
