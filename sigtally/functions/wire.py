@@ -49,11 +49,14 @@ def varint(n: Column, max_bytes: int = 10) -> Column:
 
 def double_le_bytes(x: Column) -> Column:
     """The eight raw IEEE-754 bytes of a DOUBLE, least significant first."""
+
+    def java_static(cls: str, method: str, arg: Column) -> Column:
+        return F.call_function("reflect", F.lit(cls), F.lit(method), arg).cast("bigint")
+
     # reflect cannot pass NULL to a primitive double, so NULL stays NULL here.
-    raw = F.call_function("reflect", F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), x)
-    bits = F.when(x.isNotNull(), raw).cast("bigint")
-    h = F.lpad(F.hex(bits), 16, "0")
-    return F.unhex(F.concat(*[F.substring(h, 15 - 2 * i, 2) for i in range(8)]))
+    bits = java_static("java.lang.Double", "doubleToRawLongBits", x)
+    little_endian = java_static("java.lang.Long", "reverseBytes", bits)
+    return F.when(x.isNotNull(), F.unhex(F.lpad(F.hex(little_endian), 16, "0")))
 
 
 def int32_be_bytes(n: Column) -> Column:
