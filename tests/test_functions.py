@@ -199,7 +199,40 @@ def test_packed_arrival_key_orders_like_its_columns(spark):
             for _ in range(300)]
     rows += [(rows[0][0], rows[0][1] + 1), (datetime.datetime(1969, 12, 31, 23, 59, 59), 0)]
     df = spark.createDataFrame(rows, "t timestamp, s bigint")
-    key = arrival_key(df, ["t", "s"])
+    key, _fits = arrival_key(df, ["t", "s"])
     assert df.select(key).schema[0].dataType.simpleString() == "decimal(38,0)"
     got = [(r.t, r.s) for r in df.orderBy(key).collect()]
     assert got == sorted(rows)
+
+
+def test_topic_arrival_key_packs_when_it_fits_and_says_when_not(spark):
+    import datetime
+
+    from sigtally.operators.late import arrival_key
+
+    base = datetime.datetime(2025, 3, 10, 8, 0, 0)
+    rows = [(base + datetime.timedelta(milliseconds=ms), p, o) for ms in (0, 1, 1000) for p in (0, 5, 99999) for o in (0, 7, 2**63 - 1)]
+    df = spark.createDataFrame(rows, "record_time timestamp, partition int, offset bigint")
+    key, fits = arrival_key(df, ["record_time", "partition", "offset"])
+    assert df.select(key).schema[0].dataType.simpleString() == "decimal(38,0)"
+    assert [tuple(r)[:3] for r in df.orderBy(key).collect()] == sorted(rows)
+    assert df.where(~fits).count() == 0
+    odd = spark.createDataFrame([(base + datetime.timedelta(microseconds=1), 0, 0), (base, 100000, 0), (base, 0, -1)], df.schema)
+    assert odd.where(fits).count() == 0
+
+
+def test_late_rule_falls_back_when_keys_do_not_fit(spark):
+    import datetime
+
+    from sigtally.operators.late import mark_late
+
+    base = datetime.datetime(2024, 9, 6, 16, 18, 49)
+    # Made-up rows: a sub-millisecond arrival time and a negative offset force the exact fallback.
+    rows = [
+        (base + datetime.timedelta(microseconds=1), 3, -1, "10.202", 1725639529000, 1725639530000, 5.0),
+        (base + datetime.timedelta(seconds=30), 3, 0, "10.202", 1725639560000, 1725639570000, 6.0),
+        (base + datetime.timedelta(seconds=31), 3, 1, "10.202", 1725639529500, 1725639530000, 7.0),
+    ]
+    df = spark.createDataFrame(rows, "record_time timestamp, partition int, offset bigint, prefix string, event_ms bigint, end_ms bigint, size double")
+    late = {r.offset: r.late for r in mark_late(df, ["record_time", "partition", "offset"]).collect()}
+    assert late == {-1: False, 0: False, 1: True}

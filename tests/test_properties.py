@@ -86,9 +86,15 @@ def test_log_jobs_stay_in_the_jvm(spark):
 
 
 def test_late_rule_aggregates_by_hash(spark):
-    plan = _plan(message_jobs.late_replay_messages(spark, data("sf0.001")))
-    assert "SortAggregate" not in plan
-    assert "ArrowEvalPython" not in plan
+    from sigtally.operators.late import arrival_key, window_end_table
+    from sigtally.plans import topic_jobs
+
+    msgs = valid_traffic(project_traffic(spark.read.parquet(data("sf0.001") + "/s11_messages.parquet"), keep=("arrival_time", "arrival_seq")))
+    records = topic_jobs.traffic_rows(topic_jobs.decoded_topic(spark, data("sf0.001")))
+    for rows, order in ((msgs, ["arrival_time", "arrival_seq"]), (records, ["record_time", "partition", "offset"])):
+        key, fits = arrival_key(rows, order)
+        plan = _plan(window_end_table(rows.withColumn("_key", key), fits))
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_scans_read_only_needed_columns(spark):
