@@ -56,14 +56,21 @@ class EventTimeTotals:
         self.state_path = os.path.join(out_path, "state")
 
     def _previous_state(self, spark, batch_id: int) -> tuple[DataFrame | None, int | None]:
+        # Micro-batch ids follow each other, so the state is normally that of
+        # batch_id - 1, read without listing every version ever written.
         try:
-            states = spark.read.parquet(self.state_path)
+            state = spark.read.parquet(os.path.join(self.state_path, f"batch_id={batch_id - 1}"))
         except AnalysisException:
-            return None, None
-        last = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None, None
-        state = states.where(F.col("batch_id") == last)
+            state = None
+        if state is None:
+            try:
+                states = spark.read.parquet(self.state_path)
+            except AnalysisException:
+                return None, None
+            last = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            if last is None:
+                return None, None
+            state = states.where(F.col("batch_id") == last).drop("batch_id")
         seen = state.where(F.col("prefix").isNull()).agg(F.max("seen_ms")).first()[0]
         return state.where(F.col("prefix").isNotNull()).select("prefix", "end_ms", "size"), seen
 
