@@ -121,7 +121,7 @@ def messages_to_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOP
     return to_records(spread(_messages(spark, folder)).select("arrival_seq", *FIELD_NAMES), topic, 0, keep=("arrival_seq",))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+# DuckDB SQL stating what the jobs above return, used by the tests.
 # A usable row has an event time of exactly 'yyyy/MM/dd HH:mm:ss.SSS' naming a
 # real instant and a source address with at least two dot-separated parts.
 _USABLE_MESSAGES_SQL = r"""

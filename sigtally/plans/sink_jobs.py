@@ -49,7 +49,7 @@ def sink_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return S.conflicting_totals(read_table(spark, folder, TOTALS_TABLE))
 
 
-# Reference SQL (DuckDB) for the repair jobs, used by the tests.
+# DuckDB SQL stating what the repair jobs return, used by the tests.
 SINK_DISTINCT_SQL = """
 SELECT DISTINCT "sourceIp", "window", size FROM sum_ip_message
 """

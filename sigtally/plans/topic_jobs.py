@@ -193,7 +193,7 @@ def next_read_positions(
 
 
 
-# Reference SQL (DuckDB) for the position jobs, used by the tests.
+# DuckDB SQL stating what the position jobs return, used by the tests.
 INCREMENTAL_TOPIC_READ_SQL = """
 SELECT r.key, r.value, r.topic, r.partition, r.offset, r.timestamp AS record_time
 FROM s11_topic_records r

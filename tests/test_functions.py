@@ -13,7 +13,7 @@ from sigtally.functions.text import java_trim, strip_bom
 from sigtally.functions.timefmt import epoch_ms, event_time, label_ms, window_end_ms
 from sigtally.functions.wire import decode_values, encode_message, int32_be_bytes, varint
 
-from . import reference as R
+from . import row_rules as R
 
 
 def one(spark, expr, value, schema="s string"):
@@ -138,7 +138,7 @@ def _message(**kw):
     [_message(), _message(sequence_number=-5, size=float("nan")), _message(size=-0.0, cause=None, imsi=None),
      _message(source_ip="", timestamp="bad", size=1e300)],
 )
-def test_encode_matches_reference_and_decodes_back(spark, msg):
+def test_encode_matches_row_rules_and_decodes_back(spark, msg):
     names = [f[0] for f in R.FIELDS]
     row = spark.createDataFrame([tuple(msg[n] for n in names)], MESSAGE_SCHEMA)
     got = bytes(row.select(encode_message().alias("v")).first()["v"])

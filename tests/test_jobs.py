@@ -1,5 +1,5 @@
-"""Jobs over whole test tables, checked against DuckDB SQL or a row-at-a-time
-reference, on the small scale and on the table copy with odd rows."""
+"""Jobs over whole test tables, checked against DuckDB SQL or row-at-a-time
+rules, on the small scale and on the table copy with odd rows."""
 
 import math
 
@@ -9,7 +9,7 @@ import pytest
 
 from sigtally.plans import log_jobs, message_jobs, sink_jobs, topic_jobs
 
-from . import reference as R
+from . import row_rules as R
 from .conftest import as_set, data
 
 FOLDERS = ["sf0.001", "odd"]
@@ -61,13 +61,13 @@ def _log_rows(folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_log_parse_matches_reference(spark, folder):
+def test_log_parse_matches_row_rules(spark, folder):
     expected = [(r["path"], r["line_no"], k, v) for r in _log_rows(folder) for k, v in R.attributes(r["value"]).items()]
     assert as_set(log_jobs.log_parse(spark, data(folder)).collect()) == as_set(expected)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_log_messages_and_quarantine_match_reference(spark, folder):
+def test_log_messages_and_quarantine_match_row_rules(spark, folder):
     names = [f[0] for f in R.FIELDS]
     good, bad = [], []
     for r in _log_rows(folder):
@@ -106,16 +106,16 @@ def test_log_ingest_strict_fails_naming_a_line(spark):
         log_jobs.log_ingest_strict(spark, data("sf0.001")).collect()
 
 
-def _decoded_reference(folder):
+def _decoded_by_rows(folder):
     rows = [r for r in pq.read_table(f"{data(folder)}/s11_topic_records.parquet").to_pylist() if r["topic"] == "probe.gtpv2.s11"]
     return [(r, *R.decode(r["value"])) for r in rows]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_topic_decode_matches_reference(spark, folder):
+def test_topic_decode_matches_row_rules(spark, folder):
     names = [f[0] for f in R.FIELDS]
     good, bad = [], []
-    for r, fields, err in _decoded_reference(folder):
+    for r, fields, err in _decoded_by_rows(folder):
         ident = (r["topic"], r["partition"], r["offset"])
         if err:
             bad.append((*ident, len(r["value"] or b""), err))
@@ -152,10 +152,10 @@ def _event_ms(text):
     return (t - datetime.datetime(1970, 1, 1)) // datetime.timedelta(milliseconds=1)
 
 
-def flagship_reference(folder, drop_late=True):
+def flagship_by_rows(folder, drop_late=True):
     """Replay the topic in arrival order, one record at a time."""
     rows = []
-    for r, fields, err in _decoded_reference(folder):
+    for r, fields, err in _decoded_by_rows(folder):
         if err:
             continue
         ms, prefix = _event_ms(fields["timestamp"]), _prefix(fields["source_ip"])
@@ -185,7 +185,7 @@ def _close(a, b):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_traffic_job_matches_replay(spark, folder):
-    expected, _ = flagship_reference(folder)
+    expected, _ = flagship_by_rows(folder)
     got = {(r[0], r[1]): r[2] for r in topic_jobs.traffic_job(spark, data(folder)).collect()}
     assert got.keys() == expected.keys()
     assert all(_close(got[k], expected[k]) for k in got)
@@ -193,7 +193,7 @@ def test_traffic_job_matches_replay(spark, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_prefix_traffic_topic_matches_replay(spark, folder):
-    expected, _ = flagship_reference(folder, drop_late=False)
+    expected, _ = flagship_by_rows(folder, drop_late=False)
     got = {(r[0], r[1]): r[2] for r in topic_jobs.prefix_traffic_topic(spark, data(folder)).collect()}
     assert got.keys() == expected.keys()
     assert all(_close(got[k], expected[k]) for k in got)
@@ -209,7 +209,7 @@ def test_strict_topic_jobs_fail(spark):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sinks(spark, folder):
     target = pq.read_table(f"{data(folder)}/sum_ip_message.parquet").to_pylist()
-    new, _ = flagship_reference(folder)
+    new, _ = flagship_by_rows(folder)
     appended = sink_jobs.sink_append(spark, data(folder)).collect()
     assert as_set(appended) == as_set([tuple(t.values()) for t in target] + [(*k, v) for k, v in new.items()])
     upserted = sink_jobs.sink_upsert(spark, data(folder)).collect()
@@ -234,7 +234,7 @@ def test_merge_is_idempotent(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_wire_encode_matches_reference(spark, folder):
+def test_wire_encode_matches_row_rules(spark, folder):
     names = [f[0] for f in R.FIELDS]
     rows = pq.read_table(f"{data(folder)}/s11_messages.parquet").to_pylist()
     expected = [(r["arrival_seq"], R.encode({n: r[n] for n in names})) for r in rows]
@@ -258,7 +258,7 @@ def test_topic_landing_adds_each_record_once(spark, folder, tmp_path):
     landed = str(tmp_path / "landed")
     first = topic_jobs.topic_landing(spark, data(folder), landed_path=landed).count()
     again = topic_jobs.topic_landing(spark, data(folder), landed_path=landed)
-    expected = sum(1 for _r, _f, err in {(r["partition"], r["offset"]): (r, f, e) for r, f, e in _decoded_reference(folder)}.values() if not err)
+    expected = sum(1 for _r, _f, err in {(r["partition"], r["offset"]): (r, f, e) for r, f, e in _decoded_by_rows(folder)}.values() if not err)
     assert first == again.count() == expected
     assert again.dropDuplicates(["topic", "partition", "offset"]).count() == expected
 

@@ -12,7 +12,7 @@ from sigtally.operators.late import mark_late
 from sigtally.operators.traffic import project_traffic, valid_traffic, window_totals
 from sigtally.plans import log_jobs, message_jobs
 
-from . import reference as R
+from . import row_rules as R
 from .conftest import data
 from .test_functions import MESSAGE_SCHEMA
 
