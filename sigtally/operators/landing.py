@@ -4,7 +4,7 @@ Records are identified by ``(topic, partition, offset)``. A re-run, or a read
 that overlaps what was landed, must add nothing twice. Rather than anti-joining
 against the whole landed history, only the slice of history inside the new
 records' offset range per partition is read (a broadcast of at most one row per
-topic partition), and copies inside the new read are collapsed first.
+topic partition).
 """
 
 from __future__ import annotations
@@ -16,8 +16,13 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def unlanded(new: DataFrame, landed: DataFrame | None) -> DataFrame:
-    """Rows of ``new`` whose key is not yet in ``landed``; copies collapsed."""
-    fresh = new.dropDuplicates(RECORD_KEY)
+    """Rows of ``new`` whose key is not yet in ``landed``.
+
+    One read of a topic holds each (topic, partition, offset) once, so no
+    shuffle is spent on the new rows themselves; repeats across runs or
+    overlapping reads are caught by the anti-join against what was landed.
+    """
+    fresh = new
     if landed is None:
         return fresh
     ranges = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))

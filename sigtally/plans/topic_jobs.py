@@ -155,7 +155,6 @@ def land_into(spark: SparkSession, decoded: DataFrame, landed_path: str) -> None
     errors = TP.decode_errors(decoded)
     quarantine_path = os.path.join(landed_path, "quarantine")
     old_errors = _read_if_exists(spark, quarantine_path)
-    errors = errors.dropDuplicates(["topic", "partition", "offset"])
     if old_errors is not None:
         errors = errors.join(old_errors.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
     errors.write.mode("append").parquet(quarantine_path)
