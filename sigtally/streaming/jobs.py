@@ -25,7 +25,7 @@ from ..plans.message_jobs import MESSAGE_TABLE
 from ..plans.topic_jobs import RECORD_TABLE, land_into
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
-from ..sources.tables import stream_table
+from ..sources.tables import spread, stream_table
 from ..sources.topic import write_kafka
 from .event_time import EventTimeTotals, emitted_totals
 
@@ -49,7 +49,7 @@ def split_records(topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS):
     and released by the caller."""
 
     def split(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-        decoded = TP.decode_records(TP.of_topic(batch, topic)).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = TP.decode_records(spread(TP.of_topic(batch, topic))).persist(StorageLevel.MEMORY_AND_DISK)
         projected = TR.project_traffic(TP.decoded_messages(decoded), keep=("topic", *RECORD_ORDER), width_ms=width_ms)
         bad = TP.decode_errors(decoded).select("topic", "partition", "offset", "reason").unionByName(
             projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
@@ -131,9 +131,9 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch_id={batch_id}"
         if not self.bootstrap_servers:
-            publish(batch, os.path.join(self.out_path, "lines", tag), self.topic)
+            publish(spread(batch), os.path.join(self.out_path, "lines", tag), self.topic)
             return
-        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        lines = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         records, bad = ingest_lines(lines, self.topic)
         write_kafka(records, self.bootstrap_servers)
         bad.write.mode("overwrite").parquet(os.path.join(self.out_path, "lines", tag, "kind=quarantine"))
@@ -174,7 +174,7 @@ class LandBatch:
         self.topic = topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        land_into(batch.sparkSession, TP.decode_records(TP.of_topic(batch, self.topic)), self.landed_path)
+        land_into(batch.sparkSession, TP.decode_records(spread(TP.of_topic(batch, self.topic))), self.landed_path)
 
 
 def start_topic_landing(stream: DataFrame, landed_path: str, topic: str = DEFAULT_TOPIC, *, available_now: bool = False) -> StreamingQuery:
