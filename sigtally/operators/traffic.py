@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.address import ip_prefix
 from ..functions.timefmt import epoch_ms, event_time, label_ms, window_end_ms
 from ..schema import WINDOW_MS
+from .rows import keep_where
 
 BAD_TIMESTAMP = "bad_timestamp"
 BAD_SOURCE_IP = "bad_source_ip"
@@ -45,7 +46,8 @@ def project_traffic(messages: DataFrame, *, keep: tuple[str, ...] = (), width_ms
 
 
 def valid_traffic(projected: DataFrame) -> DataFrame:
-    return projected.where(F.col("reason").isNull())
+    """Rows with a usable event time and prefix (each row parsed once)."""
+    return keep_where(projected, F.col("reason").isNull())
 
 
 def with_window_label(projected: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def window_counts(rows: DataFrame, *, end_col: str = "end_ms") -> DataFrame:
 
 def reason_counts(projected: DataFrame) -> DataFrame:
     """``(reason, rows)`` for rows the totals cannot use."""
-    return projected.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    bad = keep_where(projected, F.col("reason").isNotNull(), ["reason"])
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def fail_on_unusable(projected: DataFrame, ident: Column) -> DataFrame:
