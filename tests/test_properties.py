@@ -100,3 +100,33 @@ def test_late_rule_aggregates_by_hash(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(message_jobs.prefix_traffic_messages(spark, data("sf0.001")))
     assert "ReadSchema: struct<timestamp:string,source_ip:string,size:double>" in plan
+
+
+KEYS = ["timestamp", "source-ip", "dest-ip", "message-type", "sequence-number", "size", "imsi", "cause",
+        "user-location", "dpi_ip", "dpi-ip", "Source-IP", "apn", ""]
+piece = st.one_of(
+    st.tuples(st.sampled_from(["", " ", "\t", "\x0b", "\x01"]), st.sampled_from(KEYS), st.sampled_from(["", " ", "\t"]),
+              st.text(alphabet="ab=={}[] 0123456789.+-eEdfNaI\t\r", max_size=12)).map(lambda t: f"{t[0]}{t[1]}{t[2]}={t[3]}"),
+    st.text(alphabet="ab {}[]\t", max_size=6),
+)
+lines = st.tuples(st.booleans(), st.lists(piece, max_size=12), st.sampled_from([",", ", ", ",\t", ",\r\n ", ",  "])).map(
+    lambda t: ("﻿" if t[0] else "") + t[2].join(t[1])
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(lines, min_size=1, max_size=40))
+def test_tokenising_and_typing_follow_the_rules(spark, batch):
+    from sigtally.operators.logs import parse_attributes, typed_lines
+
+    df = spark.createDataFrame([("p", i, v) for i, v in enumerate(batch)], "path string, line_no bigint, value string")
+    got = sorted((r.line_no, r.key, r.value) for r in parse_attributes(df).collect())
+    assert got == sorted((i, k, v) for i, v in enumerate(batch) for k, v in R.attributes(v).items())
+    typed = {r.line_no: r for r in typed_lines(df).collect()}
+    for i, v in enumerate(batch):
+        fields, reason = R.typed_line(v)
+        assert typed[i].reason == reason
+        if fields:
+            for n in NAMES:
+                want, have = fields[n], typed[i][n]
+                assert (math.isnan(want) and math.isnan(have)) if isinstance(want, float) and math.isnan(want) else have == want
