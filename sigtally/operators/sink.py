@@ -1,6 +1,6 @@
 """Writing totals ``(sourceIp, window, size)`` to the totals table.
 
-The original sink inserts each total as a new row; with at-least-once delivery
+An insert-only sink adds each total as a new row; with at-least-once delivery
 and windows that fire more than once this leaves exact repeats and pairs with
 several, growing totals. ``merge_totals`` is the idempotent alternative: it
 replaces the rows of every ``(sourceIp, window)`` it writes. The repair
