@@ -119,6 +119,20 @@ class EventTimeTotals:
             df.unpersist()
 
 
+def seed_totals(earlier: DataFrame, out_path: str) -> None:
+    """Start the stream's totals table with the rows it already holds
+    (stored as ``batch_id=-1``; micro-batches write ``batch_id`` 0 and up)."""
+    earlier.select("sourceIp", "window", "size").write.mode("overwrite").parquet(
+        os.path.join(out_path, "totals", "batch_id=-1")
+    )
+
+
+def totals_table(spark, out_path: str) -> DataFrame:
+    """The stream's totals table: earlier rows plus every emitted total."""
+    return spark.read.parquet(os.path.join(out_path, "totals")).select("sourceIp", "window", "size")
+
+
 def emitted_totals(spark, out_path: str) -> DataFrame:
     """All totals a stream emitted so far (each closed window once)."""
-    return spark.read.parquet(os.path.join(out_path, "totals")).select("sourceIp", "window", "size")
+    table = spark.read.parquet(os.path.join(out_path, "totals"))
+    return table.where(F.col("batch_id") >= 0).select("sourceIp", "window", "size")

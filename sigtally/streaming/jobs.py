@@ -19,15 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.timefmt import label_ms
 from ..operators import topic as TP
 from ..operators import traffic as TR
-from ..operators.sink import latest_totals
+from ..operators.sink import latest_totals, merge_totals
 from ..plans.log_jobs import LOG_TABLE, RECORD_COLUMNS, ingest_lines, publish
 from ..plans.message_jobs import MESSAGE_TABLE
-from ..plans.topic_jobs import RECORD_TABLE, land_into
+from ..plans.topic_jobs import RECORD_TABLE, TOTALS_TABLE, land_into
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
-from ..sources.tables import spread, stream_table
+from ..sources.tables import read_table, spread, stream_table
 from ..sources.topic import write_kafka
-from .event_time import EventTimeTotals, emitted_totals
+from .event_time import EventTimeTotals, emitted_totals, seed_totals
 
 RECORD_ORDER = ["record_time", "partition", "offset"]
 MESSAGE_ORDER = ["arrival_time", "arrival_seq"]
@@ -97,6 +97,7 @@ def traffic_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC,
     """The flagship as a stream over topic records: each closed window's total,
     emitted once, with late rows dropped by the arrival-order rule."""
     out_path = out_path or new_work_path(spark, "traffic_stream")
+    seed_totals(read_table(spark, folder, TOTALS_TABLE), out_path)
     stream = stream_table(spark, folder, RECORD_TABLE)
     _run(start_event_time_totals(stream, out_path, split=split_records(topic), order=RECORD_ORDER, available_now=True))
     return emitted_totals(spark, out_path)
@@ -274,7 +275,12 @@ def arrival_traffic_job(spark: SparkSession, folder: str, topic: str = DEFAULT_T
     out_path = out_path or new_work_path(spark, "arrival_traffic_job")
     for q in start_arrival_totals(stream_table(spark, folder, RECORD_TABLE), out_path, topic=topic, available_now=True):
         _run(q)
-    return current_totals(spark, out_path)
+    totals = current_totals(spark, out_path)
+    # The totals table after the upserts: earlier pairs the stream did not touch
+    # keep their rows; every pair it wrote holds its latest total once.
+    merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
+    merged.write.mode("overwrite").parquet(os.path.join(out_path, TOTALS_TABLE))
+    return totals
 
 
 def arrival_traffic_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
