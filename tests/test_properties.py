@@ -130,3 +130,53 @@ def test_tokenising_and_typing_follow_the_rules(spark, batch):
             for n in NAMES:
                 want, have = fields[n], typed[i][n]
                 assert (math.isnan(want) and math.isnan(have)) if isinstance(want, float) and math.isnan(want) else have == want
+
+
+def _replay(rows, key, delay=5000, width=10000):
+    """Brute force: in key order, drop a row when its window end is at or before
+    the greatest event time of strictly earlier rows minus the delay."""
+    late = {}
+    for r in rows:
+        earlier = [o["event_ms"] for o in rows if key(o) < key(r)]
+        end = r["event_ms"] - r["event_ms"] % width + width
+        late[r["id"]] = bool(earlier) and end <= max(earlier) - delay
+    return late
+
+
+DAY_MS = 86_400_000
+event_rows = st.lists(
+    st.tuples(st.integers(0, 40), st.integers(-3, 3), st.integers(0, 3 * DAY_MS // 1000), st.integers(0, 999)),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(event_rows, st.sampled_from(["packed", "single", "struct"]))
+def test_late_rule_matches_brute_force(spark, raw, layout):
+    import datetime
+
+    from sigtally.operators.late import mark_late
+
+    base = 1_741_593_600_000
+    rows = [
+        {"id": i, "t": a, "s": s, "event_ms": base + sec * 1000 + (ms if sec % 7 else 0)}
+        for i, (a, s, sec, ms) in enumerate(raw)
+    ]
+    for r in rows:
+        r["end_ms"] = r["event_ms"] - r["event_ms"] % 10000 + 10000
+    epoch = datetime.datetime(2025, 3, 10)
+    if layout == "packed":
+        data_rows = [(r["id"], epoch + datetime.timedelta(seconds=r["t"]), r["s"], r["event_ms"], r["end_ms"]) for r in rows]
+        schema, order, key = "id long, t timestamp, s long, event_ms long, end_ms long", ["t", "s"], lambda r: (r["t"], r["s"])
+    elif layout == "single":
+        data_rows = [(r["id"], r["t"], r["event_ms"], r["end_ms"]) for r in rows]
+        schema, order, key = "id long, t long, event_ms long, end_ms long", ["t"], lambda r: r["t"]
+    else:
+        # Negative offsets and sub-millisecond times do not fit the packed topic key.
+        data_rows = [(r["id"], epoch + datetime.timedelta(seconds=r["t"], microseconds=1), 0, r["s"], r["event_ms"], r["end_ms"])
+                     for r in rows]
+        schema = "id long, t timestamp, p int, s long, event_ms long, end_ms long"
+        order, key = ["t", "p", "s"], lambda r: (r["t"], r["s"])
+    df = spark.createDataFrame(data_rows, schema)
+    got = {r.id: r.late for r in mark_late(df, order).select("id", "late").collect()}
+    assert got == _replay(rows, key)
