@@ -40,14 +40,17 @@ def build_session(master: str | None = None, app_name: str = "sigtally", conf: d
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor shares. Only when
-    it is unset (a single-machine session) a fresh local folder is made and
-    set, so checkpoints and job outputs still have a home.
+    On a cluster this setting names storage every executor shares, and a job
+    that needs it fails when it is unset. Only a single-machine (``local``)
+    session without it gets a fresh local folder, so checkpoints and job
+    outputs still have a home.
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor shares")
         path = tempfile.mkdtemp(prefix="sigtally-")
         warnings.warn(f"{CHECKPOINT_DIR_KEY} is unset; using {path}, which only this machine sees")
         spark.sparkContext.setCheckpointDir(path)
