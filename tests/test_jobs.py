@@ -270,3 +270,20 @@ def test_publish_writes_records_and_quarantine_in_one_pass(spark, tmp_path):
     assert as_set(quarantined.collect()) == as_set(log_jobs.log_quarantine(spark, data("odd")).collect())
     records = spark.read.parquet(records_path).select(*log_jobs.RECORD_COLUMNS)
     assert as_set(records.collect()) == as_set(log_jobs.log_ingest_job(spark, data("odd")).collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_log_to_totals_matches_row_rules(spark, folder):
+    expected = {}
+    for r in _log_rows(folder):
+        fields, reason = R.typed_line(r["value"])
+        if reason:
+            continue
+        ms, prefix = _event_ms(fields["timestamp"]), _prefix(fields["source_ip"])
+        if ms is None or prefix is None:
+            continue
+        key = (prefix, _label(ms - ms % 10000 + 10000))
+        expected[key] = expected.get(key, 0.0) + fields["size"]
+    got = {(r[0], r[1]): r[2] for r in log_jobs.log_to_totals(spark, data(folder)).collect()}
+    assert got.keys() == expected.keys()
+    assert all(_close(got[k], expected[k]) for k in got)
