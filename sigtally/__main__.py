@@ -4,7 +4,7 @@
     python -m sigtally --list
 
 The job reads the tables in the given folder (``<name>.parquet``) and its
-result is written to the output path. Spark settings come from the usual
+result is written to the output path, which must not exist yet. Spark settings come from the usual
 ``spark-submit`` options; ``spark.checkpoint.dir`` must name shared storage.
 """
 
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.folder or not args.out:
         parser.error("give a known job, an input folder and an output path")
     spark = build_session(app_name=f"sigtally {args.job}")
-    JOBS[args.job](spark, args.folder).write.mode("overwrite").parquet(args.out)
+    JOBS[args.job](spark, args.folder).write.parquet(args.out)
     return 0
 
 

@@ -16,7 +16,7 @@ TOTALS_TABLE = "sum_ip_message"
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(new_work_path(spark, name), TOTALS_TABLE)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -76,13 +76,13 @@ def stage_traffic(decoded: DataFrame, path: str, width_ms: int = WINDOW_MS) -> D
     ``malformed``, ``missing_field``, ``bad_timestamp`` or ``bad_source_ip``.
     Later passes (quarantine, the late rule's two passes) read this table, so
     records are decoded once, and lineage is cut at a reliable store rather
-    than held in executor memory.
+    than held in executor memory. ``path`` must not exist yet.
     """
     projected = TR.project_traffic(decoded, keep=("topic", *RECORD_ORDER, "error"), width_ms=width_ms)
     rows = projected.select(
         "topic", *RECORD_ORDER, "prefix", "event_ms", "end_ms", "size", F.coalesce("error", "reason").alias("reason")
     )
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return decoded.sparkSession.read.parquet(path)
 
 
@@ -107,14 +107,14 @@ def traffic_job(
     Returns the new totals."""
     out = new_work_path(spark, "traffic_job")
     staged = stage_traffic(decoded_topic(spark, folder, topic), os.path.join(out, "traffic_rows"), width_ms)
-    staged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "quarantine"))
+    staged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").write.parquet(
+        os.path.join(out, "quarantine")
+    )
     totals = late_filtered_totals(staged.where(F.col("reason").isNull()), width_ms=width_ms, delay_ms=delay_ms)
-    totals.write.mode("overwrite").parquet(os.path.join(out, "totals"))
+    totals.write.parquet(os.path.join(out, "totals"))
     totals = spark.read.parquet(os.path.join(out, "totals"))
     merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
-    merged.write.mode("overwrite").parquet(os.path.join(out, TOTALS_TABLE))
+    merged.write.parquet(os.path.join(out, TOTALS_TABLE))
     return totals
 
 
@@ -184,9 +184,9 @@ def next_read_positions(
     positions = read_table(spark, folder, POSITIONS_TABLE)
     updated = next_positions(records, positions, group_id, topic)
     out = new_work_path(spark, "read_positions")
-    updated.write.mode("overwrite").parquet(os.path.join(out, "next"))
+    updated.write.parquet(os.path.join(out, "next"))
     updated = spark.read.parquet(os.path.join(out, "next"))
-    commit_positions(positions, updated).write.mode("overwrite").parquet(os.path.join(out, POSITIONS_TABLE))
+    commit_positions(positions, updated).write.parquet(os.path.join(out, POSITIONS_TABLE))
     return updated
 
 

@@ -121,8 +121,9 @@ class EventTimeTotals:
 
 def seed_totals(earlier: DataFrame, out_path: str) -> None:
     """Start the stream's totals table with the rows it already holds
-    (stored as ``batch_id=-1``; micro-batches write ``batch_id`` 0 and up)."""
-    earlier.select("sourceIp", "window", "size").write.mode("overwrite").parquet(
+    (stored as ``batch_id=-1``; micro-batches write ``batch_id`` 0 and up).
+    The stream's output folder must not hold a totals table yet."""
+    earlier.select("sourceIp", "window", "size").write.parquet(
         os.path.join(out_path, "totals", "batch_id=-1")
     )
 

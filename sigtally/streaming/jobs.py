@@ -132,7 +132,7 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch_id={batch_id}"
         if not self.bootstrap_servers:
-            publish(spread(batch), os.path.join(self.out_path, "lines", tag), self.topic)
+            publish(spread(batch), os.path.join(self.out_path, "lines", tag), self.topic, replace=True)
             return
         lines = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         records, bad = ingest_lines(lines, self.topic)
@@ -279,7 +279,7 @@ def arrival_traffic_job(spark: SparkSession, folder: str, topic: str = DEFAULT_T
     # The totals table after the upserts: earlier pairs the stream did not touch
     # keep their rows; every pair it wrote holds its latest total once.
     merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
-    merged.write.mode("overwrite").parquet(os.path.join(out_path, TOTALS_TABLE))
+    merged.write.parquet(os.path.join(new_work_path(spark, "arrival_totals"), TOTALS_TABLE))
     return totals
 
 
