@@ -50,11 +50,6 @@ def valid_traffic(projected: DataFrame) -> DataFrame:
     return keep_where(projected, F.col("reason").isNull())
 
 
-def with_window_label(projected: DataFrame) -> DataFrame:
-    """Add ``window``: the label of the window holding ``event_time``."""
-    return projected.withColumn("window", label_ms(F.col("end_ms")))
-
-
 def arrival_windows(projected: DataFrame, arrival: Column, width_ms: int = WINDOW_MS) -> DataFrame:
     """Replace ``end_ms`` by the end of the window holding the arrival instant."""
     return projected.withColumn("end_ms", window_end_ms(epoch_ms(arrival), width_ms))
