@@ -20,7 +20,7 @@ def _numbered(files: DataFrame) -> DataFrame:
 
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Log lines of the text files at ``paths`` (files, folders or globs)."""
-    files = spark.read.text(paths, wholetext=True).withColumn("_path", F.input_file_name())
+    files = spark.read.text(paths, wholetext=True).withColumn("_path", F.col("_metadata.file_path"))
     return _numbered(files)
 
 
