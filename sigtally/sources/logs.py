@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 
 def _numbered(files: DataFrame) -> DataFrame:
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    # Only the newline that ends the file is dropped (\z is the true end of
+    # input; $ would also match before it and eat a trailing blank line).
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select(F.col("_path").alias("path"), F.posexplode(F.split(body, "\n")).alias("_pos", "value"))
     return lines.select("path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
 
