@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 RECORD_KEY = ["topic", "partition", "offset"]
 
 
-def unlanded(new: DataFrame, landed: DataFrame | None) -> DataFrame:
+def unlanded(new: DataFrame, landed: DataFrame | None, ranges_of: DataFrame | None = None) -> DataFrame:
     """Rows of ``new`` whose key is not yet in ``landed``.
 
     One read of a topic holds each (topic, partition, offset) once, so no
     shuffle is spent on the new rows themselves; repeats across runs or
     overlapping reads are caught by the anti-join against what was landed.
+    ``ranges_of`` (default ``new``) is a cheaper frame with the same keys to
+    take the per-partition offset ranges from.
     """
     fresh = new
     if landed is None:
         return fresh
-    ranges = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    source = ranges_of if ranges_of is not None else fresh
+    ranges = source.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     overlap = (
         landed.select(*RECORD_KEY)
         .join(F.broadcast(ranges), ["topic", "partition"])

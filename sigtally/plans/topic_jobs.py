@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -21,7 +20,7 @@ from ..operators.landing import unlanded
 from ..operators.late import mark_late
 from ..operators.positions import commit_positions, new_records, next_positions
 from ..operators.sink import merge_totals
-from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
+from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, WINDOW_MS
 from ..session import new_work_path
 from ..sources.tables import read_table, spread
 
@@ -135,30 +134,52 @@ def arrival_totals(decoded: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
     return TR.window_totals(TR.arrival_windows(rows, F.col("record_time"), width_ms))
 
 
+LANDED_COLUMNS = ["topic", "partition", "offset", "record_time", *FIELD_NAMES]
+QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value_length", "reason"]
+
+
 def topic_landing(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, landed_path: str | None = None) -> DataFrame:
     """Land decodable records into a typed table keyed by (topic, partition,
     offset), adding only records not landed before; undecodable records go to
     a quarantine beside it. Returns the landed table."""
     landed_path = landed_path or new_work_path(spark, "landed")
-    land_into(spark, decoded_topic(spark, folder, topic), landed_path)
-    return spark.read.parquet(os.path.join(landed_path, "messages"))
-
-
-def land_into(spark: SparkSession, decoded: DataFrame, landed_path: str) -> None:
-    """Append the not-yet-landed decodable records of ``decoded`` to
-    ``<landed_path>/messages`` and its bad records to ``<landed_path>/quarantine``."""
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    messages_path = os.path.join(landed_path, "messages")
-    landed = _read_if_exists(spark, messages_path)
-    fresh = unlanded(TP.decoded_messages(decoded), landed)
-    fresh.write.mode("append").parquet(messages_path)
-    errors = TP.decode_errors(decoded)
-    quarantine_path = os.path.join(landed_path, "quarantine")
-    old_errors = _read_if_exists(spark, quarantine_path)
-    if old_errors is not None:
-        errors = errors.join(old_errors.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-    errors.write.mode("append").parquet(quarantine_path)
-    decoded.unpersist()
+    land_into(spark, TP.of_topic(read_table(spark, folder, RECORD_TABLE), topic), landed_path)
+    return landed_messages(spark, landed_path)
+
+
+def land_into(spark: SparkSession, records: DataFrame, landed_path: str) -> None:
+    """Decode ``records`` (one topic, Kafka's columns) and append those not
+    landed before to ``<landed_path>/records``, partitioned by ``kind``:
+    ``message`` rows form the typed table, ``quarantine`` rows the
+    undecodable records with their reason.
+
+    One decode and one write: both outcomes go out in the same job, so nothing
+    is cached. The offset ranges that bound the overlap check come from the
+    raw records, which needs no decoding.
+    """
+    target = os.path.join(landed_path, "records")
+    landed = _read_if_exists(spark, target)
+    decoded = TP.decode_records(spread(records))
+    tagged = decoded.select(
+        "topic", "partition", "offset", "record_time", *FIELD_NAMES,
+        F.coalesce(F.col("_len"), F.lit(0)).cast("int").alias("value_length"),
+        F.col("error").alias("reason"),
+        F.when(F.col("error").isNull(), F.lit("message")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
+    fresh = unlanded(tagged, landed, ranges_of=records)
+    fresh.write.mode("append").partitionBy("kind").parquet(target)
+
+
+def landed_messages(spark: SparkSession, landed_path: str) -> DataFrame:
+    """The typed table of a landing folder."""
+    records = spark.read.parquet(os.path.join(landed_path, "records"))
+    return records.where(F.col("kind") == "message").select(*LANDED_COLUMNS)
+
+
+def landed_quarantine(spark: SparkSession, landed_path: str) -> DataFrame:
+    """The undecodable records of a landing folder, with their reason."""
+    records = spark.read.parquet(os.path.join(landed_path, "records"))
+    return records.where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:

@@ -22,7 +22,7 @@ from ..operators import traffic as TR
 from ..operators.sink import latest_totals, merge_totals
 from ..plans.log_jobs import LOG_TABLE, RECORD_COLUMNS, ingest_lines, publish
 from ..plans.message_jobs import MESSAGE_TABLE
-from ..plans.topic_jobs import RECORD_TABLE, TOTALS_TABLE, land_into
+from ..plans.topic_jobs import RECORD_TABLE, TOTALS_TABLE, land_into, landed_messages
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
 from ..sources.tables import read_table, spread, stream_table
@@ -175,7 +175,7 @@ class LandBatch:
         self.topic = topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        land_into(batch.sparkSession, TP.decode_records(spread(TP.of_topic(batch, self.topic))), self.landed_path)
+        land_into(batch.sparkSession, TP.of_topic(batch, self.topic), self.landed_path)
 
 
 def start_topic_landing(stream: DataFrame, landed_path: str, topic: str = DEFAULT_TOPIC, *, available_now: bool = False) -> StreamingQuery:
@@ -191,7 +191,7 @@ def topic_landing_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_
     """Land topic records continuously into the typed table."""
     landed_path = landed_path or new_work_path(spark, "landing_stream")
     _run(start_topic_landing(stream_table(spark, folder, RECORD_TABLE), landed_path, topic, available_now=True))
-    return spark.read.parquet(os.path.join(landed_path, "messages"))
+    return landed_messages(spark, landed_path)
 
 
 # ------------------------------------------------------------ arrival clock
