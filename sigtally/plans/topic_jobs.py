@@ -211,8 +211,6 @@ def next_read_positions(
     return updated
 
 
-
-
 # DuckDB SQL stating what the position jobs return, used by the tests.
 INCREMENTAL_TOPIC_READ_SQL = """
 SELECT r.key, r.value, r.topic, r.partition, r.offset, r.timestamp AS record_time
