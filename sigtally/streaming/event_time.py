@@ -84,7 +84,7 @@ class EventTimeTotals:
 
         seed = F.lit(seen_before) if seen_before is not None else None
         marked = mark_late(
-            rows, list(self.order), width_ms=self.width_ms, delay_ms=self.delay_ms, seen_before_ms=seed
+            rows, list(self.order), width_ms=self.width_ms, delay_ms=self.delay_ms, seen_before_ms=seed, cached=cached
         )
         # Micro-batch plans run without adaptive execution, so the small
         # aggregated tables are narrowed to at most the batch's own partition
