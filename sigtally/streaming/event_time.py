@@ -51,6 +51,7 @@ class EventTimeTotals:
         self.order = order
         self.width_ms = width_ms
         self.delay_ms = delay_ms
+        self.written_states: list[int] = []
         self.totals_path = os.path.join(out_path, "totals")
         self.quarantine_path = os.path.join(out_path, "quarantine")
         self.state_path = os.path.join(out_path, "state")
@@ -115,9 +116,30 @@ class EventTimeTotals:
         state = still_open.select("prefix", "end_ms", "size", F.lit(None).cast("bigint").alias("seen_ms"))
         # The state is written last: it marks the batch as done.
         state.unionByName(marker).coalesce(width).write.mode("overwrite").parquet(os.path.join(self.state_path, tag))
+        self._retire_old_states(spark, batch_id)
         for df in (merged, rows, *cached):
             df.unpersist()
 
+    def _retire_old_states(self, spark, batch_id: int) -> None:
+        """Remove state versions this handler wrote in this run that are more
+        than ``STATE_VERSIONS_KEPT`` batches old; versions from earlier runs
+        are left alone."""
+        self.written_states.append(batch_id)
+        for old in [b for b in self.written_states if b <= batch_id - STATE_VERSIONS_KEPT]:
+            _delete_path(spark, os.path.join(self.state_path, f"batch_id={old}"))
+            self.written_states.remove(old)
+
+
+# State versions kept behind the newest, as Spark keeps recent batches of its
+# own checkpoint; older ones are never read again.
+STATE_VERSIONS_KEPT = 10
+
+
+def _delete_path(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
 
 def seed_totals(earlier: DataFrame, out_path: str) -> None:
     """Start the stream's totals table with the rows it already holds

@@ -117,3 +117,14 @@ def test_stream_hands_closed_totals_to_a_sink(spark, tmp_path):
     q = start_event_time_totals(stream, out, split=split_messages(), order=MESSAGE_ORDER, available_now=True, sink=sink)
     q.awaitTermination()
     assert dict(kv for rows in seen.values() for kv in rows) == CLOSED
+
+
+def test_old_state_versions_are_retired(spark, tmp_path):
+    from sigtally.streaming import event_time
+
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, landing, [{i} for i in range(1, 14)])
+    _run(spark, landing, out)
+    kept = sorted(int(p.name.split("=")[1]) for p in (tmp_path / "out" / "state").iterdir() if p.name.startswith("batch_id="))
+    assert kept == list(range(13 - event_time.STATE_VERSIONS_KEPT, 13))
+    assert totals(emitted_totals(spark, out)) == CLOSED
