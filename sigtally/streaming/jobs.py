@@ -228,9 +228,15 @@ def start_arrival_totals(
     lateness_bound: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
+    landed: bool = False,
 ) -> list[StreamingQuery]:
     """Start the arrival-clock totals and its quarantine.
 
+    ``stream`` holds topic records, or with ``landed`` the typed messages a
+    landing job already decoded (``landed_messages`` columns); then nothing is
+    decoded again and the quarantine holds only rows with an unusable time or
+    address, the landing job having set undecodable records aside.
+
     With ``processing_clock`` the window is that of the processing time of the
     micro-batch; otherwise that of the record's own timestamp (its arrival at
     the broker). Totals live in Spark's state store, checkpointed with the read
@@ -238,9 +244,13 @@ def start_arrival_totals(
     nothing is ever dropped and state keeps every window; a bound (e.g.
     ``"1 hour"``) evicts windows that far behind the newest arrival.
     """
-    records = TP.of_topic(stream, topic)
-    decoded = TP.decode_records(records)
-    projected = TR.project_traffic(TP.decoded_messages(decoded), keep=("topic", "partition", "offset", "record_time"))
+    if landed:
+        decoded = None
+        messages = TP.of_topic(stream, topic)
+    else:
+        decoded = TP.decode_records(TP.of_topic(stream, topic))
+        messages = TP.decoded_messages(decoded)
+    projected = TR.project_traffic(messages, keep=("topic", "partition", "offset", "record_time"))
     rows = TR.valid_traffic(projected)
     clock = "record_time"
     if processing_clock:
@@ -252,9 +262,9 @@ def start_arrival_totals(
     totals = arrival_window_totals(rows, clock)
     writer = totals.writeStream.outputMode("update").foreachBatch(UpsertLog(os.path.join(out_path, "totals_log")))
     writer = writer.option("checkpointLocation", os.path.join(out_path, "checkpoint"))
-    bad = TP.decode_errors(decoded).select("topic", "partition", "offset", "reason").unionByName(
-        projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-    )
+    bad = projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    if decoded is not None:
+        bad = TP.decode_errors(decoded).select("topic", "partition", "offset", "reason").unionByName(bad)
     bad_writer = bad.writeStream.format("parquet").option("path", os.path.join(out_path, "quarantine")).option(
         "checkpointLocation", os.path.join(out_path, "quarantine_checkpoint")
     )
