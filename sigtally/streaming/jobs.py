@@ -59,6 +59,18 @@ def split_records(topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS):
     return split
 
 
+def split_landed(topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS):
+    """Micro-batch of landed typed messages (``landed_messages`` columns) ->
+    (usable traffic rows, quarantine, cached); nothing is decoded again."""
+
+    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+        projected = TR.project_traffic(TP.of_topic(batch, topic), keep=("topic", *RECORD_ORDER), width_ms=width_ms)
+        bad = projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+        return TR.valid_traffic(projected), bad, []
+
+    return split
+
+
 def split_messages(width_ms: int = WINDOW_MS):
     """Micro-batch of decoded messages -> (usable traffic rows, quarantine, cached)."""
 
