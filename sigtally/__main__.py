@@ -37,7 +37,8 @@ JOBS = {
 }
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, spark=None) -> int:
+    """Run the command line; ``spark`` is an existing session to use, if any."""
     parser = argparse.ArgumentParser(prog="python -m sigtally", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.folder or not args.out:
         parser.error("give a known job, an input folder and an output path")
-    spark = build_session(app_name=f"sigtally {args.job}")
+    spark = spark or build_session(app_name=f"sigtally {args.job}")
     JOBS[args.job](spark, args.folder).write.parquet(args.out)
     return 0
 
