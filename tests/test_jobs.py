@@ -287,3 +287,27 @@ def test_log_to_totals_matches_row_rules(spark, folder):
     got = {(r[0], r[1]): r[2] for r in log_jobs.log_to_totals(spark, data(folder)).collect()}
     assert got.keys() == expected.keys()
     assert all(_close(got[k], expected[k]) for k in got)
+
+
+def test_commit_positions_replaces_only_the_groups_rows(spark):
+    import datetime
+
+    from sigtally.operators.positions import commit_positions
+
+    before = datetime.datetime(2025, 3, 10, 7, 0, 0)
+    positions = spark.createDataFrame(
+        [("s11-traffic", "probe.gtpv2.s11", 0, 10, before), ("s11-traffic", "probe.gtpv2.s11", 1, 5, before),
+         ("s11-landing", "probe.gtpv2.s11", 0, 99, before)],
+        "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp",
+    )
+    updated = spark.createDataFrame(
+        [("s11-traffic", "probe.gtpv2.s11", 0, 42), ("s11-traffic", "probe.gtpv2.s11", 2, 7)],
+        "group_id string, topic string, partition int, next_offset bigint",
+    )
+    after = {(r.group_id, r.partition): (r.next_offset, r.committed_at > before) for r in commit_positions(positions, updated).collect()}
+    assert after == {
+        ("s11-traffic", 0): (42, True),
+        ("s11-traffic", 1): (5, False),
+        ("s11-traffic", 2): (7, True),
+        ("s11-landing", 0): (99, False),
+    }
