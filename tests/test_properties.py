@@ -180,3 +180,40 @@ def test_late_rule_matches_brute_force(spark, raw, layout):
     df = spark.createDataFrame(data_rows, schema)
     got = {r.id: r.late for r in mark_late(df, order).select("id", "late").collect()}
     assert got == _replay(rows, key)
+
+
+addresses = st.text(alphabet="10.2 a:\t。", max_size=10)
+times = st.one_of(
+    st.text(alphabet="0123456789/:. -T", max_size=25),
+    st.tuples(st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25), st.integers(0, 61),
+              st.integers(0, 61), st.integers(0, 999)).map(lambda t: "%04d/%02d/%02d %02d:%02d:%02d.%03d" % t),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(addresses, times), min_size=1, max_size=60))
+def test_prefix_and_event_time_follow_the_rules(spark, batch):
+    import datetime
+    import re
+
+    from sigtally.functions.address import ip_prefix
+    from sigtally.functions.timefmt import epoch_ms, event_time
+
+    def prefix(ip):
+        parts = ip.split(".")
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts[0] + "." + parts[1] if len(parts) >= 2 else None
+
+    def millis(text):
+        if not re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}", text):
+            return None
+        try:
+            t = datetime.datetime.strptime(text, "%Y/%m/%d %H:%M:%S.%f")
+        except ValueError:
+            return None
+        return (t - datetime.datetime(1970, 1, 1)) // datetime.timedelta(milliseconds=1)
+
+    df = spark.createDataFrame(batch, "ip string, ts string")
+    got = [(r.p, r.ms) for r in df.select(ip_prefix(F.col("ip")).alias("p"), epoch_ms(event_time(F.col("ts"))).alias("ms")).collect()]
+    assert got == [(prefix(ip), millis(ts)) for ip, ts in batch]
