@@ -7,6 +7,8 @@ prunes the wide optional fields (``user_location`` can run to kilobytes).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from ..operators import traffic as TR
 from ..operators.late import late_audit, mark_late
 from ..operators.topic import to_records
 from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, WINDOW_MS
+from ..session import new_work_path
 from ..sources.tables import read_table
 
 MESSAGE_TABLE = "s11_messages"
@@ -117,8 +120,13 @@ def wire_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def messages_to_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Every message as a keyed record on partition 0 of ``topic``, unvalidated."""
-    return to_records(_messages(spark, folder).select("arrival_seq", *FIELD_NAMES), topic, 0, keep=("arrival_seq",))
+    """Every message as a keyed record on partition 0 of ``topic``, unvalidated,
+    written to a topic table (``sources.topic.write_kafka`` publishes the same
+    records to a broker)."""
+    records = to_records(_messages(spark, folder).select("arrival_seq", *FIELD_NAMES), topic, 0, keep=("arrival_seq",))
+    path = os.path.join(new_work_path(spark, "topic"), "records")
+    records.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # DuckDB SQL stating what the jobs above return, used by the tests.

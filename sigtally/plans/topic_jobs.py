@@ -36,8 +36,11 @@ def decoded_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC)
 
 
 def topic_decode(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Decodable records of ``topic`` with their thirteen fields."""
-    return TP.decoded_messages(decoded_topic(spark, folder, topic))
+    """Decodable records of ``topic`` with their thirteen fields; undecodable
+    ones are set aside in a quarantine beside them (one decode, one write)."""
+    landed_path = new_work_path(spark, "decoded")
+    land_into(spark, TP.of_topic(read_table(spark, folder, RECORD_TABLE), topic), landed_path)
+    return landed_messages(spark, landed_path)
 
 
 def topic_decode_errors(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
