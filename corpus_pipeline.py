@@ -70,9 +70,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``exact``: whether decoding them gives the text again."""
-    codec = bpe.Tokenizer(spark)
-    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), codec.encode(F.col("text")).alias("token_ids"))
-    return coded.select("doc_id", "token_ids", (codec.decode(F.col("token_ids")) == F.col("text")).alias("exact"))
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    coded = bpe.encode_documents(docs.select("doc_id", "text", digest.alias("digest")), decode=True)
+    return coded.select("doc_id", "token_ids", (F.md5(F.col("decoded").cast("binary")) == F.col("digest")).alias("exact"))
 
 
 STAGES = [

@@ -15,20 +15,26 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: How a byte-level vocabulary splits text before merging (contractions, words
 #: and numbers with one leading space, symbols, white space).
 PIECES = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
 
-#: Entries of a worker's memo tables; a full table is emptied.
+#: Entries of a worker's memo tables (about 200 bytes each); a full table is emptied.
 MEMO = 400_000
+#: Documents in a batch that a worker returns.
+BATCH = 500
+#: Two ids in one integer.
+_PAIR = 1 << 32
 
 _NEVER = 1 << 60
 
@@ -86,12 +92,13 @@ class Codec:
             self.rank[a, b] = rank
             self.parts.setdefault(ids[as_bytes[left + right].decode("latin-1")], (a, b, rank))
         self.edges = Memo(self._edges)
-        self.compatible = Memo(self._compatible, 2 * MEMO)
-        self.of_piece = Memo(self.encode_piece)
+        self.compatible = Memo(self._compatible)
+        self.of_word = Memo(self._word)
+        self.of_mark = Memo(self._pieces)
 
         self.pieces = regex.compile(PIECES).findall
         self.added = added
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
 
         table = [b""] * (1 + max([*ids.values(), *added.values()]))
         for t, i in ids.items():
@@ -115,10 +122,10 @@ class Codec:
             sides.append(found[::-1])
         return sides[0], sides[1]
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
+    def _compatible(self, pair: int) -> bool:
         """Whether no merge ever crosses the border between the two tokens.
         Equal ranks merge from left to right."""
-        before, after = self.edges[pair[0]][1], self.edges[pair[1]][0]
+        before, after = self.edges[pair // _PAIR][1], self.edges[pair % _PAIR][0]
         i = j = 0
         while True:
             (a, a_end), (b, b_end) = before[i], after[j]
@@ -132,23 +139,23 @@ class Codec:
             else:
                 j += 1
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode("utf-8", "replace").decode("latin-1")
+    def encode_piece(self, piece: str) -> list[int]:
+        data = piece if piece.isascii() else piece.encode("utf-8", "replace").decode("latin-1")
         longest, length, compatible = self.automaton.iter_long, self.length, self.compatible
         found: list[int] = []
         at, before = 0, None
         for end, token in longest(data):  # mostly, the longest tokens fit as they come
-            if before is not None and not compatible[before, token]:
+            if before is not None and not compatible[before * _PAIR + token]:
                 break
             found.append(token)
             at, before = end + 1, token
         else:
-            return tuple(found)
+            return found
         size = len(data)
         usable = bytearray(b"\1") * (size + 1)
         while at < size:
             end = at + length[token]
-            if usable[end] and (not found or compatible[found[-1], token]):
+            if usable[end] and (not found or compatible[found[-1] * _PAIR + token]):
                 found.append(token)
                 at = end
                 if at < size:
@@ -159,17 +166,35 @@ class Codec:
                 usable[at] = 0
                 token = found.pop()
                 at -= length[token]
-        return tuple(found)
+        return found
+
+    def _pieces(self, text: str) -> bytes:
+        return array("i", chain.from_iterable(map(self.encode_piece, self.pieces(text)))).tobytes()
+
+    def _word(self, word: str) -> bytes | None:
+        """Ids of a word after a space; None if it is empty or has white space at an end, which
+        would join with that around it."""
+        if word.isalpha():
+            return array("i", self.encode_piece(" " + word)).tobytes()
+        if not word or word[0].isspace() or word[-1].isspace():
+            return None
+        if word[:-1].isalpha():  # one mark after letters is a piece of its own
+            return self.of_word[word[:-1]] + self.of_mark[word[-1]]
+        return self._pieces(" " + word)
 
     def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of a text. Its words are looked up one by one, as long as single spaces
+        separate them."""
         if not text:
             return np.empty(0, dtype=np.int32)
-        if self.special is None or not self.special.search(text):
-            return np.fromiter(chain.from_iterable(map(self.of_piece.__getitem__, self.pieces(text))), dtype=np.int32)
-        ids: list[int] = []
-        for part in self.special.split(text):
-            ids += [self.added[part]] if part in self.added else chain.from_iterable(map(self.of_piece.__getitem__, self.pieces(part)))
-        return np.array(ids, dtype=np.int32)
+        if any(token in text for token in self.added):
+            parts = [p for p in self.special.split(text) if p]
+            return np.concatenate([np.array([self.added[p]], dtype=np.int32) if p in self.added else self.encode(p) for p in parts])
+        first, *words = text.split(" ")
+        found = list(map(self.of_word.__getitem__, words))
+        if None in found or first[-1:].isspace():
+            return np.frombuffer(self._pieces(text), dtype=np.int32)
+        return np.frombuffer(self._pieces(first) + b"".join(found), dtype=np.int32)
 
     def decode(self, ids: np.ndarray | None) -> str:
         if ids is None or not len(ids):
@@ -179,44 +204,36 @@ class Codec:
         return self.block[shift + np.arange(len(shift))].tobytes().decode("utf-8", "replace")
 
 
-class Tokenizer:
-    """Column functions ``encode`` and ``decode`` for one vocabulary file.
+def encode_documents(docs: DataFrame, path: str | None = None, text: str = "text", decode: bool = False) -> DataFrame:
+    """``docs`` with ``token_ids`` in place of the column ``text`` and, if ``decode`` is set,
+    ``decoded``: the text that the ids stand for.
 
-    ``path`` names the file on the machine that builds the plan; its text (a few
-    MB, whatever the data) is broadcast. Null and empty texts have no tokens, and
-    null or empty token lists decode to the empty text. An added token's literal
-    string in a text becomes that token.
+    ``path`` names the vocabulary file on the machine that builds the plan; its text (a few
+    MB, whatever the data) is broadcast. Null and empty texts have no tokens and decode to the
+    empty text. An added token's literal string in a text becomes that token. Columns of ``docs``
+    that are named like the new ones are replaced.
     """
-
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        with open(path, encoding="utf-8") as file:
-            shared = spark.sparkContext.broadcast({"spec": file.read()})
-
-        def codec() -> Codec:
-            # Kept with the broadcast value, so one worker builds it once.
-            if "codec" not in shared.value:
-                shared.value["codec"] = Codec(shared.value["spec"])
-            return shared.value["codec"]
-
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([codec().encode(t) for t in texts], dtype=object)
-
-        def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for ids in batches:
-                yield pd.Series([codec().decode(i) for i in ids], dtype=object)
-
-        # Marked non-deterministic so that the optimizer never repeats a call.
-        encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-        decode.__annotations__ = encode.__annotations__
-        self._encode = F.pandas_udf(encode, "array<int>").asNondeterministic()
-        self._decode = F.pandas_udf(decode, "string").asNondeterministic()
-
-    def encode(self, text: Column) -> Column:
-        """Token ids of each text."""
-        return self._encode(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text that each list of token ids stands for."""
-        return self._decode(ids)
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast({"spec": file.read()})
+    new = ["token_ids", *["decoded"] * decode]
+    kept = [c for c in docs.columns if c not in (text, *new)]
+    docs = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias("_text"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Kept with the broadcast value, so one worker builds it once.
+        if "codec" not in shared.value:
+            shared.value["codec"] = Codec(shared.value["spec"])
+        codec = shared.value["codec"]
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH):
+                part = batch.slice(start, BATCH)
+                ids = [codec.encode(t) for t in part.column(part.num_columns - 1).to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                columns = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
+                if decode:
+                    columns.append(pa.array([codec.decode(i) for i in ids], type=pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=[*kept, *new])
+
+    schema = T.StructType([docs.schema[c] for c in kept] + [T.StructField("token_ids", T.ArrayType(T.IntegerType()))] + [T.StructField("decoded", T.StringType())] * decode)
+    return docs.mapInArrow(encode, schema)

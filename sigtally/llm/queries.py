@@ -53,13 +53,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text
     decoded from them."""
-    codec = bpe.Tokenizer(spark)
-    ids = F.col("ids")
-    coded = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return coded.select("doc_id", "ids", codec.decode(ids).alias("decoded")).select(
+    coded = bpe.encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), decode=True)
+    return coded.select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
     )
 
