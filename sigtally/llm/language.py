@@ -59,18 +59,18 @@ def fit(docs: DataFrame, max_docs: int = MAX_DOCS) -> dict[str, np.ndarray]:
         .select("doc_id", "lang")
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= max_docs)
-        .select("doc_id", F.col("lang").alias("known"))
+        .select("doc_id", "lang")
         .distinct()
     )
     letters = letter_table()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("known")["text"]:
+            for lang, texts in batch.groupby("lang")["text"]:
                 values, counts = grams("\n".join(t for t in texts if t), letters)
                 yield pd.DataFrame({"lang": lang, "gram": values, "n": counts})
 
-    counts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInPandas(count, "lang string, gram bigint, n bigint")
+    counts = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"]).mapInPandas(count, "lang string, gram bigint, n bigint")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= RANKED)
     return {lang: rows.sort_values("rank")["gram"].to_numpy() for lang, rows in top.toPandas().groupby("lang")}

@@ -109,10 +109,11 @@ class Index:
 def align(notice: np.ndarray, text: np.ndarray, begin: int) -> tuple[int, int, int]:
     """The most notice words that match text words in order, if word i of the notice may lie
     up to ``BAND`` words from text word ``begin`` + i; and the span of the text that they
-    take. Of equal alignments, the one with the shortest span wins."""
-    # best[d]: matches, start and minus the end of the best alignment that ends at or before offset d.
+    take. Of equal alignments, the one that starts nearest to ``begin`` wins, then the shortest."""
+    # best[d]: matches, minus the start's distance, start and minus the end of the best alignment
+    # that ends at or before offset d.
     width = 2 * BAND + 1
-    none = (0, 0, 0)
+    none = (0, 0, 0, 0)
     best = [none] * width
     for i, word in enumerate(notice.tolist()):
         following, so_far = [], none
@@ -121,12 +122,12 @@ def align(notice: np.ndarray, text: np.ndarray, begin: int) -> tuple[int, int, i
             # The previous notice word ended before this text word: offset d or less.
             options = [best[d + 1] if d + 1 < width else none, so_far]
             if 0 <= at < len(text) and text[at] == word:
-                matches, start, _ = best[d]
-                options.append((matches + 1, start if matches else at, -(at + 1)))
+                matches, near, start, _ = best[d]
+                options.append((matches + 1, *((near, start) if matches else (-abs(at - begin), at)), -(at + 1)))
             so_far = max(options)
             following.append(so_far)
         best = following
-    matched, start, end = max(best)
+    matched, _, start, end = max(best)
     return matched, start, -end
 
 

@@ -25,43 +25,46 @@ def _lookup(key: Column, values: list) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), key + 1)
 
 
-def _move(cells: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """One round: ``cells`` has ``link``, ``shard`` and ``n``, the documents of the
-    link's group in that shard."""
-    held = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+def _move(cells: DataFrame, shards: int, capacity: int, turn: int, giants: bool) -> DataFrame:
+    """One round; ``giants`` lets only groups move that are larger than a shard. ``cells`` has ``link``, ``shard``, ``n`` (documents of the link's group with
+    that label) and ``settled`` (whether the shard has let them in)."""
+    held = {r["shard"]: r["n"] for r in cells.where("settled").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
     room = [max(0, capacity - held.get(s, 0)) for s in range(shards)]
-    # A group too large for one shard leaves those that it fills, and takes the next one.
+    unsettled = cells.where("not settled")
+
+    # Besides its neighbours' shards, a group may choose one that is drawn by room.
+    draw = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(max(1, sum(room))))
+    drawn = reduce(Column.__add__, ((draw >= sum(room[: s + 1])).cast("int") for s in range(shards - 1)), F.lit(0))
+    options = unsettled.select("link", "shard", "n").union(unsettled.select("link", drawn.alias("shard"), F.lit(0).alias("n")).distinct())
     free = _lookup(F.col("shard"), room) > 0
-    wish = cells.groupBy("link").agg(
-        F.max(F.struct(free.alias("free"), F.col("n").alias("n"), F.xxhash64("link", "shard").alias("tie"), F.col("shard").alias("shard"))).alias("best"),
-        F.sum(F.when(free, F.col("n")).otherwise(0)).alias("open"),
-        F.sum("n").alias("all"),
-    )
-    size = F.when(F.col("all") > capacity, 64).otherwise(F.floor(F.log2("all"))).cast("int")
-    wish = wish.where("best.free").select(
-        "link",
-        F.col("best.shard").alias("target"),
-        F.when(F.col("all") > capacity, F.col("open")).otherwise(F.col("all")).alias("all"),
-        (F.when(F.col("all") > capacity, F.col("open")).otherwise(F.col("all")) - F.col("best.n")).alias("coming"),
-        (size * PARTS + F.pmod(F.xxhash64("link"), F.lit(PARTS)).cast("int")).alias("class"),
-        (F.col("all") > capacity).alias("giant"),
-    )
-    # Large groups first: a table of classes, whose size doesn't depend on the data's.
-    classes = wish.groupBy("target", "class", "giant").agg(F.sum("coming").alias("coming"))
-    before = F.sum("coming").over(Window.partitionBy("target").orderBy(F.desc("class"))) - F.col("coming")
+    best = F.max(F.struct(free.alias("free"), F.col("n"), F.xxhash64("link", "shard").alias("tie"), F.col("shard"))).alias("best")
+    wishes = options.groupBy("link").agg(best, F.sum("n").alias("all")).where("best.free")
+    if giants:
+        wishes = wishes.where(F.col("all") > capacity)
+
+    # Large groups first, by a table of size classes, which doesn't grow with the data. A group
+    # larger than a shard is let in as far as there is room; others are let in whole or not.
+    giant = F.col("all") > capacity
+    part = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(PARTS)).cast("int")
+    size = F.when(giant, 64).otherwise(F.floor(F.log2("all"))).cast("int")
+    wishes = wishes.select("link", F.col("best.shard").alias("target"), "all", (size * PARTS + part).alias("class"), giant.alias("giant"))
+    classes = wishes.groupBy("target", "class", "giant").agg(F.sum("all").alias("all"))
+    before = F.sum("all").over(Window.partitionBy("target").orderBy(F.desc("class"))) - F.col("all")
     left = F.greatest(_lookup(F.col("target"), room) - before, F.lit(0))
-    admitted = classes.select("target", "class", F.when(F.col("coming") <= left, 1.0).when(F.col("giant"), left / F.col("coming")).otherwise(0.0).alias("share"))
-    moves = wish.join(F.broadcast(admitted), ["target", "class"]).where("share > 0").select("link", "target", "share", "giant")
-    moved = cells.join(moves, "link", "left")
-    going = F.when(
-        F.col("target").isNotNull() & (F.col("shard") != F.col("target")) & (~F.col("giant") | (_lookup(F.col("shard"), room) > 0)),
-        F.floor(F.col("n") * F.col("share")),
-    ).otherwise(0)
-    split = F.array(F.struct(F.col("shard"), (F.col("n") - going).alias("n")), F.struct(F.coalesce("target", "shard").alias("shard"), going.alias("n")))
-    return moved.select("link", F.inline(split)).where("n > 0").groupBy("link", "shard").agg(F.sum("n").alias("n"))
-
-
-def balanced_shards(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFrame:
+    share = F.when(F.col("all") <= left, 1.0).when(F.col("giant"), left / F.col("all")).otherwise(0.0)
+    let_in = classes.select("target", "class", share.alias("share")).where("share > 0")
+    moves = wishes.join(F.broadcast(let_in), ["target", "class"]).select("link", "target", "share")
+
+    going = F.coalesce(F.floor(F.col("n") * F.col("share")), F.lit(0))
+    parts = F.array(
+        F.struct("shard", (F.col("n") - going).alias("n"), F.lit(False).alias("settled")),
+        F.struct(F.coalesce("target", "shard").alias("shard"), going.alias("n"), F.lit(True).alias("settled")),
+    )
+    moved = unsettled.join(moves, "link", "left").select("link", F.inline(parts)).where("n > 0")
+    return moved.union(cells.where("settled").select(*moved.columns)).groupBy("link", "shard", "settled").agg(F.sum("n").alias("n"))
+
+
+def balanced_shards(docs: DataFrame, shards: int = 8, rounds: int = 5) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each
     shard). Shards' row counts differ by one at most.
 
@@ -73,9 +76,12 @@ def balanced_shards(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFr
     total = docs.count()
     capacity = total // shards
     groups = placed.groupBy("link").agg(F.sum("n").alias("n")).where("n > 1").select("link")
-    cells = staged(placed.join(groups, "link"), "cells")
-    for _ in range(rounds):
-        cells = staged(_move(cells, shards, capacity), "cells")
+    cells = staged(placed.join(groups, "link").withColumn("settled", F.lit(False)), "cells")
+    # Fewer groups than shards can be larger than one. They fill whole shards before others move.
+    giants = [r["n"] // max(capacity, 1) for r in cells.groupBy("link").agg(F.sum("n").alias("n")).where(F.col("n") > max(capacity, 1)).collect()]
+    for turn in range(sum(giants) + rounds):
+        cells = staged(_move(cells, shards, capacity, turn, turn < sum(giants)), "cells")
+    cells = cells.groupBy("link", "shard").agg(F.sum("n").alias("n"))
 
     # Where each group's documents go: shares of it, in the order of a hash of the id.
     upto = Window.partitionBy("link").orderBy("shard")
