@@ -36,9 +36,9 @@ def _move(cells: DataFrame, shards: int, capacity: int, turn: int, giants: bool)
     draw = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(max(1, sum(room))))
     drawn = reduce(Column.__add__, ((draw >= sum(room[: s + 1])).cast("int") for s in range(shards - 1)), F.lit(0))
     options = unsettled.select("link", "shard", "n").union(unsettled.select("link", drawn.alias("shard"), F.lit(0).alias("n")).distinct())
-    free = _lookup(F.col("shard"), room) > 0
-    best = F.max(F.struct(free.alias("free"), F.col("n"), F.xxhash64("link", "shard").alias("tie"), F.col("shard"))).alias("best")
-    wishes = options.groupBy("link").agg(best, F.sum("n").alias("all")).where("best.free")
+    open_ = _lookup(F.col("shard"), [(r > 0) + (r > capacity // 16) for r in room])  # a nearly full one comes second
+    best = F.max(F.struct(open_.alias("open"), F.col("n"), F.xxhash64("link", "shard").alias("tie"), F.col("shard"))).alias("best")
+    wishes = options.groupBy("link").agg(best, F.sum("n").alias("all")).where("best.open > 0")
     if giants:
         wishes = wishes.where(F.col("all") > capacity)
 
