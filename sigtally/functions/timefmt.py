@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 EVENT_TIME_SHAPE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}$"
 _EVENT_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss.SSSX"
-LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -36,6 +35,9 @@ def window_end_ms(ms: Column, width_ms: int) -> Column:
 def label_ms(ms: Column) -> Column:
     """Format epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC.
 
-    Adding to a zoneless epoch keeps the label free of the session time zone.
+    A zoneless time's own text has nothing to do with the session time zone, while formatting it
+    would go through that zone.
     """
-    return F.date_format(F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ)), LABEL_FORMAT)
+    rest = F.pmod(ms, F.lit(1000))
+    seconds = F.timestamp_add("MILLISECOND", ms - rest, F.expr(_EPOCH_NTZ)).cast("string")
+    return F.concat(seconds, F.lit("."), F.lpad(rest.cast("string"), 3, "0"))

@@ -1,13 +1,13 @@
 """Protobuf (proto2) wire format of a signalling message.
 
-Encoding is written with built-in Spark expressions only, so it stays inside
-whole-stage code generation: each present field is emitted once in ascending
+Encoding is written with built-in Spark expressions only and needs no Python (the
+double's raw bits come from ``reflect``, which runs outside code generation): each present field is emitted once in ascending
 tag order, strings as UTF-8 with a varint length, ``sequence_number`` as a
 varint (negative numbers take ten bytes) and ``size`` as an 8-byte
 little-endian double holding its raw bits (NaN payloads survive).
 
 Decoding has to walk bytes in any field order, so it runs as an Arrow-batched
-pandas UDF on the protobuf runtime. It accepts any field order, repeated tags
+UDF on the protobuf runtime. It accepts any field order, repeated tags
 (last wins) and unknown tags, turns invalid UTF-8 into U+FFFD, and reports
 ``malformed`` for bytes that are not a protobuf encoding and
 ``missing_field`` when a required tag (1-5, 13) is absent.
@@ -15,7 +15,9 @@ pandas UDF on the protobuf runtime. It accepts any field order, repeated tags
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,14 +90,9 @@ def encode_message(cols: dict[str, Column] | None = None) -> Column:
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 
-DECODED_TYPE = T.StructType(
-    [T.StructField(f.name, f.spark_type) for f in MESSAGE_FIELDS] + [T.StructField("error", T.StringType())]
-)
-
-
 def message_class():
     """A protobuf class for the message layout, built from a descriptor at run
-    time (once per Arrow batch; nothing unpicklable is kept between calls).
+    time (nothing unpicklable is shipped with a task).
     Strings are declared ``bytes`` (same wire type) so invalid UTF-8 can be
     replaced rather than rejected."""
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
@@ -116,54 +113,46 @@ def message_class():
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("sigtally.S11Message"))
 
 
-def decode_values(values: pd.Series) -> pd.DataFrame:
-    """Decode a batch of wire values into the thirteen fields plus ``error``."""
+def decode_array(values: pa.Array, names: list[str], cls=None) -> pa.StructArray:
+    """The fields ``names`` and ``error`` of each wire value. All are null where there is an
+    error, and absent fields are null; a NaN size stays NaN."""
     from google.protobuf.message import DecodeError
 
-    cls = message_class()
-    names = [f.name for f in MESSAGE_FIELDS]
-    out: dict[str, list] = {n: [] for n in names}
-    out["error"] = []
-    msg = cls()
-    for v in values:
-        error = None
-        if v is None or len(v) == 0:
-            error = MISSING_FIELD
-        else:
+    msg = (cls or message_class())()
+    fields = [f for f in MESSAGE_FIELDS if f.name in names]
+    found: dict[str, list] = {f.name: [] for f in fields}
+    errors = []
+    for value in values.to_pylist():
+        error = MISSING_FIELD
+        if value:
             try:
                 msg.Clear()
-                msg.ParseFromString(bytes(v))
-                if not msg.IsInitialized():
-                    error = MISSING_FIELD
+                msg.ParseFromString(value)
+                error = None if msg.IsInitialized() else MISSING_FIELD
             except (DecodeError, RuntimeError, ValueError):
                 error = MALFORMED
-        if error is not None:
-            for n in names:
-                out[n].append(None)
-        else:
-            for f in MESSAGE_FIELDS:
-                if not f.required and not msg.HasField(f.name):
-                    out[f.name].append(None)
-                    continue
-                x = getattr(msg, f.name)
-                out[f.name].append(x.decode("utf-8", "replace") if f.kind == "string" else x)
-        out["error"].append(error)
-    frame = pd.DataFrame(out)
-    frame["sequence_number"] = frame["sequence_number"].astype("Int32")
-    frame["size"] = frame["size"].astype("float64")
-    return frame
-
-
-def _decode_batch(values: pd.Series) -> pd.DataFrame:
-    return decode_values(values)
-
-
-# Marked non-deterministic only so that the optimizer never copies the call
-# into a pushed-down filter: each value is decoded exactly once per plan.
-_decode_udf = F.pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
-
-
-def decode_message(value: Column) -> Column:
-    """Struct of the thirteen decoded fields plus ``error`` (NULL when the
-    value decoded, else ``malformed`` or ``missing_field``)."""
-    return _decode_udf(value)
+        errors.append(error)
+        for f in fields:
+            x = getattr(msg, f.name) if error is None and (f.required or msg.HasField(f.name)) else None
+            found[f.name].append(x.decode("utf-8", "replace") if isinstance(x, bytes) else x)
+    kinds = {"string": pa.string(), "int32": pa.int32(), "double": pa.float64()}
+    arrays = [pa.array(found[f.name], type=kinds[f.kind]) for f in fields]
+    return pa.StructArray.from_arrays([*arrays, pa.array(errors, type=pa.string())], names=[*(f.name for f in fields), "error"])
+
+
+def decode_message(value: Column, names: list[str] | None = None) -> Column:
+    """Struct of the decoded fields ``names`` (all thirteen by default) plus ``error``: NULL
+    when the value decoded, else ``malformed`` or ``missing_field``. Whatever is asked for, all
+    required fields must be there."""
+    names = [f.name for f in MESSAGE_FIELDS if names is None or f.name in names]
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cls = message_class()  # once per task
+        for values in batches:
+            yield decode_array(values, names, cls)
+
+    decode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    kind = T.StructType([T.StructField(f.name, f.spark_type) for f in MESSAGE_FIELDS if f.name in names] + [T.StructField("error", T.StringType())])
+    # Marked non-deterministic only so that the optimizer never copies the call
+    # into a pushed-down filter: each value is decoded exactly once per plan.
+    return F.arrow_udf(decode, kind).asNondeterministic()(value)

@@ -3,8 +3,8 @@
 Records are identified by ``(topic, partition, offset)``. A re-run, or a read
 that overlaps what was landed, must add nothing twice. Rather than anti-joining
 against the whole landed history, only the slice of history inside the new
-records' offset range per partition is read (a broadcast of at most one row per
-topic partition).
+records' offset range per partition is read: the ranges, one per topic partition,
+are pushed down to its scan.
 """
 
 from __future__ import annotations
@@ -28,11 +28,9 @@ def unlanded(new: DataFrame, landed: DataFrame | None, ranges_of: DataFrame | No
     if landed is None:
         return fresh
     source = ranges_of if ranges_of is not None else fresh
-    ranges = source.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    overlap = (
-        landed.select(*RECORD_KEY)
-        .join(F.broadcast(ranges), ["topic", "partition"])
-        .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
-        .select(*RECORD_KEY)
-    )
-    return fresh.join(overlap, RECORD_KEY, "left_anti")
+    # One row per topic partition; as literals, the ranges reach the scan of the landed table.
+    ranges = source.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    inside = F.lit(False)
+    for r in ranges:
+        inside = inside | ((F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi))
+    return fresh.join(landed.select(*RECORD_KEY).where(inside), RECORD_KEY, "left_anti")

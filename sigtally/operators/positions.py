@@ -2,14 +2,19 @@
 
 A position table holds, per ``(group_id, topic, partition)``, the first offset
 not yet processed. It has at most one row per partition of a topic, so its
-size is bounded by the topic's partition count and it is broadcast.
+size is bounded by the topic's partition count and plans hold it as literals.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: How Kafka writes the earliest offset.
+EARLIEST = -2
+
 
 def _positions_of(positions: DataFrame, group_id: str, topic: str) -> DataFrame:
     return positions.where((F.col("group_id") == group_id) & (F.col("topic") == topic)).select(
@@ -21,13 +26,22 @@ def new_records(records: DataFrame, positions: DataFrame, group_id: str, topic:
     """Records of ``topic`` at or past the group's committed position (all of a
     partition's records when it has none): ``(key, value, topic, partition,
     offset, record_time)``."""
-    mine = F.broadcast(_positions_of(positions, group_id, topic))
-    recs = records.where(F.col("topic") == topic)
-    joined = recs.join(mine, "partition", "left")
-    fresh = joined.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+    # One row per partition; as literals, the positions reach the scan.
+    stored = {r["partition"]: r["next_offset"] for r in _positions_of(positions, group_id, topic).collect() if r["next_offset"] is not None}
+    unread = ~F.col("partition").isin(*stored) if stored else F.lit(True)
+    for partition, offset in stored.items():
+        unread = unread | ((F.col("partition") == partition) & (F.col("offset") >= offset))
+    fresh = records.where((F.col("topic") == topic) & unread)
     return fresh.select("key", "value", "topic", "partition", "offset", F.col("timestamp").alias("record_time"))
 
 
+def starting_offsets(positions: DataFrame, group_id: str, topic: str, partitions: int) -> str:
+    """The group's positions as ``startingOffsets`` for the Kafka readers, for a topic with so
+    many ``partitions``; a partition without a position is read from its start."""
+    stored = {r["partition"]: r["next_offset"] for r in _positions_of(positions, group_id, topic).collect() if r["next_offset"] is not None}
+    return json.dumps({topic: {str(p): stored.get(p, EARLIEST) for p in range(partitions)}})
+
+
 def next_positions(records: DataFrame, positions: DataFrame, group_id: str, topic: str) -> DataFrame:
     """``(group_id, topic, partition, next_offset)`` after reading the new
     records: one past the greatest new offset, else the stored position."""

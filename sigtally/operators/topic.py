@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.wire import decode_message, encode_message, int32_be_bytes
 from ..schema import FIELD_NAMES
+from .rows import keep_where
 
 
 def to_records(messages: DataFrame, topic: str, partition: int | None = 0, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -28,8 +29,8 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """``(topic, partition, offset, record_time, <thirteen fields>, error)`` with
+def decode_records(records: DataFrame, names: list[str] = FIELD_NAMES) -> DataFrame:
+    """``(topic, partition, offset, record_time, <fields in names>, error)`` with
     ``error`` NULL for decodable records, else ``malformed``/``missing_field``."""
     decoded = records.select(
         "topic",
@@ -37,17 +38,21 @@ def decode_records(records: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").alias("record_time"),
         F.octet_length("value").alias("_len"),
-        decode_message(F.col("value")).alias("_m"),
+        decode_message(F.col("value"), names).alias("_m"),
     )
     return decoded.select(
-        "topic", "partition", "offset", "record_time", "_len", *[F.col("_m")[n].alias(n) for n in FIELD_NAMES],
+        "topic", "partition", "offset", "record_time", "_len", *[F.col("_m")[n].alias(n) for n in FIELD_NAMES if n in names],
         F.col("_m")["error"].alias("error"),
     )
 
 
 def decoded_messages(decoded: DataFrame) -> DataFrame:
     """Decodable records with their fields."""
-    return decoded.where(F.col("error").isNull()).select("topic", "partition", "offset", "record_time", *FIELD_NAMES)
+    return decoded.where(F.col("error").isNull()).select(*_message_columns(decoded))
+
+
+def _message_columns(decoded: DataFrame) -> list[str]:
+    return ["topic", "partition", "offset", "record_time", *[n for n in FIELD_NAMES if n in decoded.columns]]
 
 
 def decode_errors(decoded: DataFrame) -> DataFrame:
@@ -64,4 +69,4 @@ def fail_on_undecodable(decoded: DataFrame) -> DataFrame:
         F.lit("undecodable record "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"), F.lit("@"),
         F.col("offset").cast("string"), F.lit(": "), F.col("error"),
     )
-    return decoded_messages(decoded.where(F.when(F.col("error").isNotNull(), F.raise_error(message)).isNull()))
+    return keep_where(decoded, F.when(F.col("error").isNotNull(), F.raise_error(message)).isNull(), _message_columns(decoded))

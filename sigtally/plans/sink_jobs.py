@@ -24,13 +24,13 @@ def _new_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship's totals, materialised once (they are small, one row per
     prefix and window) because a merge reads them twice."""
     shared_dir(spark)
-    return topic_jobs.event_time_totals(topic_jobs.decoded_topic(spark, folder)).checkpoint(eager=True)
+    return topic_jobs.event_time_totals(topic_jobs.decoded_topic(spark, folder, names=topic_jobs.TRAFFIC_FIELDS)).checkpoint(eager=True)
 
 
 def sink_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The totals table after inserting the flagship totals as plain rows."""
-    target = read_table(spark, folder, TOTALS_TABLE)
-    return _write_and_read(spark, S.append_totals(target, _new_totals(spark, folder)), "sink_append")
+    """The totals table after inserting the flagship totals as plain rows. Only the new rows
+    are written, as files of their own."""
+    return S.append_totals(read_table(spark, folder, TOTALS_TABLE), _write_and_read(spark, _new_totals(spark, folder), "sink_append"))
 
 
 def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:

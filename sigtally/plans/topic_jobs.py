@@ -20,9 +20,9 @@ from ..operators.landing import unlanded
 from ..operators.late import mark_late
 from ..operators.positions import commit_positions, new_records, next_positions
 from ..operators.sink import merge_totals
-from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, WINDOW_MS
+from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, MESSAGE_FIELDS, WINDOW_MS
 from ..session import new_work_path
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table, read_written
 
 RECORD_TABLE = "s11_topic_records"
 TOTALS_TABLE = "sum_ip_message"
@@ -30,9 +30,13 @@ POSITIONS_TABLE = "read_positions"
 DEFAULT_GROUP = "s11-traffic"
 
 
-def decoded_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Records of ``topic`` with their decoded fields and decode ``error``."""
-    return TP.decode_records(spread(TP.of_topic(read_table(spark, folder, RECORD_TABLE), topic)))
+#: All that totals need of a message.
+TRAFFIC_FIELDS = ["timestamp", "source_ip", "size"]
+
+
+def decoded_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, names: list[str] = FIELD_NAMES) -> DataFrame:
+    """Records of ``topic`` with their decoded fields ``names`` and decode ``error``."""
+    return TP.decode_records(TP.of_topic(read_table(spark, folder, RECORD_TABLE), topic), names)
 
 
 def topic_decode(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -55,7 +59,7 @@ def topic_decode_strict(spark: SparkSession, folder: str, topic: str = DEFAULT_T
 
 def prefix_traffic_topic(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Totals per prefix and 10 s event-time window over all usable records."""
-    messages = TP.decoded_messages(decoded_topic(spark, folder, topic))
+    messages = TP.decoded_messages(decoded_topic(spark, folder, topic, TRAFFIC_FIELDS))
     return TR.window_totals(TR.valid_traffic(TR.project_traffic(messages)))
 
 
@@ -108,7 +112,7 @@ def traffic_job(
     total per prefix and window and upsert the totals into the totals table.
     Returns the new totals."""
     out = new_work_path(spark, "traffic_job")
-    staged = stage_traffic(decoded_topic(spark, folder, topic), os.path.join(out, "traffic_rows"), width_ms)
+    staged = stage_traffic(decoded_topic(spark, folder, topic, TRAFFIC_FIELDS), os.path.join(out, "traffic_rows"), width_ms)
     staged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").write.parquet(
         os.path.join(out, "quarantine")
     )
@@ -123,7 +127,7 @@ def traffic_job(
 def traffic_job_strict(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The flagship totals, but the job fails at the first undecodable record,
     bad event time or bad address instead of setting it aside."""
-    messages = TP.fail_on_undecodable(decoded_topic(spark, folder, topic))
+    messages = TP.fail_on_undecodable(decoded_topic(spark, folder, topic, TRAFFIC_FIELDS))
     projected = TR.project_traffic(messages, keep=RECORD_ORDER)
     ident = F.concat_ws("@", F.col("partition").cast("string"), F.col("offset").cast("string"))
     path = new_work_path(spark, "traffic_rows_strict")
@@ -139,6 +143,13 @@ def arrival_totals(decoded: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
 
 LANDED_COLUMNS = ["topic", "partition", "offset", "record_time", *FIELD_NAMES]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value_length", "reason"]
+LANDED_SCHEMA = ", ".join(
+    ["topic string, partition int, offset bigint, record_time timestamp"]
+    + [f"{f.name} {f.spark_type.simpleString()}" for f in MESSAGE_FIELDS]
+    + ["value_length int, reason string, kind string"]
+)
+#: Where runs outside a stream land; a stream's batches count from 0.
+BATCH_RUNS = -1
 
 
 def topic_landing(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, landed_path: str | None = None) -> DataFrame:
@@ -150,38 +161,39 @@ def topic_landing(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC,
     return landed_messages(spark, landed_path)
 
 
-def land_into(spark: SparkSession, records: DataFrame, landed_path: str) -> None:
+def land_into(spark: SparkSession, records: DataFrame, landed_path: str, batch_id: int | None = None) -> None:
     """Decode ``records`` (one topic, Kafka's columns) and append those not
-    landed before to ``<landed_path>/records``, partitioned by ``kind``:
+    landed before to ``<landed_path>/records``, partitioned by ``batch_id`` and ``kind``:
     ``message`` rows form the typed table, ``quarantine`` rows the
     undecodable records with their reason.
 
     One decode and one write: both outcomes go out in the same job, so nothing
     is cached. The offset ranges that bound the overlap check come from the
-    raw records, which needs no decoding.
+    raw records, which needs no decoding. A stream gives its ``batch_id``: it reads each
+    record once, so nothing landed earlier is read, and a replayed batch replaces its own rows.
     """
-    target = os.path.join(landed_path, "records")
-    landed = _read_if_exists(spark, target)
-    decoded = TP.decode_records(spread(records))
+    decoded = TP.decode_records(records)
     tagged = decoded.select(
         "topic", "partition", "offset", "record_time", *FIELD_NAMES,
         F.coalesce(F.col("_len"), F.lit(0)).cast("int").alias("value_length"),
         F.col("error").alias("reason"),
         F.when(F.col("error").isNull(), F.lit("message")).otherwise(F.lit("quarantine")).alias("kind"),
     )
-    fresh = unlanded(tagged, landed, ranges_of=records)
-    fresh.write.mode("append").partitionBy("kind").parquet(target)
+    target = os.path.join(landed_path, "records", f"batch_id={BATCH_RUNS if batch_id is None else batch_id}")
+    if batch_id is None:
+        tagged = unlanded(tagged, _read_if_exists(spark, os.path.join(landed_path, "records")), ranges_of=records)
+    tagged.write.mode("append" if batch_id is None else "overwrite").partitionBy("kind").parquet(target)
 
 
 def landed_messages(spark: SparkSession, landed_path: str) -> DataFrame:
     """The typed table of a landing folder."""
-    records = spark.read.parquet(os.path.join(landed_path, "records"))
+    records = read_written(spark, os.path.join(landed_path, "records"), LANDED_SCHEMA)
     return records.where(F.col("kind") == "message").select(*LANDED_COLUMNS)
 
 
 def landed_quarantine(spark: SparkSession, landed_path: str) -> DataFrame:
     """The undecodable records of a landing folder, with their reason."""
-    records = spark.read.parquet(os.path.join(landed_path, "records"))
+    records = read_written(spark, os.path.join(landed_path, "records"), LANDED_SCHEMA)
     return records.where(F.col("kind") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,25 +17,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's default parallelism when its input has
-    fewer splits than that (a single small file), so CPU-heavy row-local work
-    (tokenising, decoding) uses every core. Inputs with enough splits, as any
-    large table has, are returned unchanged: no shuffle is added."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table that a job wrote at ``path``; without rows if it wrote nothing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """The files of table ``name`` in ``folder`` as a file stream: files that land
-    later are picked up by later micro-batches."""
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    later are picked up by later micro-batches. The table is one file or a folder."""
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file too.
+    return reader.parquet(os.path.join(folder, f"{name}[.]parquet"))
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, *, max_files_per_trigger: int | None = None) -> DataFrame:

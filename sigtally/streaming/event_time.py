@@ -57,21 +57,14 @@ class EventTimeTotals:
         self.state_path = os.path.join(out_path, "state")
 
     def _previous_state(self, spark, batch_id: int) -> tuple[DataFrame | None, int | None]:
-        # Micro-batch ids follow each other, so the state is normally that of
-        # batch_id - 1, read without listing every version ever written.
+        # Micro-batch ids follow each other from 0, so only the first batch has no state before it.
+        if batch_id == 0:
+            return None, None
+        path = os.path.join(self.state_path, f"batch_id={batch_id - 1}")
         try:
-            state = spark.read.parquet(os.path.join(self.state_path, f"batch_id={batch_id - 1}"))
-        except AnalysisException:
-            state = None
-        if state is None:
-            try:
-                states = spark.read.parquet(self.state_path)
-            except AnalysisException:
-                return None, None
-            last = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            if last is None:
-                return None, None
-            state = states.where(F.col("batch_id") == last).drop("batch_id")
+            state = spark.read.parquet(path)
+        except AnalysisException as missing:
+            raise RuntimeError(f"the stream's state is gone: {path}; open windows can't be totalled without it") from missing
         seen = state.where(F.col("prefix").isNull()).agg(F.max("seen_ms")).first()[0]
         return state.where(F.col("prefix").isNotNull()).select("prefix", "end_ms", "size"), seen
 
@@ -144,8 +137,8 @@ def _delete_path(spark, path: str) -> None:
 def seed_totals(earlier: DataFrame, out_path: str) -> None:
     """Start the stream's totals table with the rows it already holds
     (stored as ``batch_id=-1``; micro-batches write ``batch_id`` 0 and up).
-    The stream's output folder must not hold a totals table yet."""
-    earlier.select("sourceIp", "window", "size").write.parquet(
+    A stream that is started again keeps the table that it has."""
+    earlier.select("sourceIp", "window", "size").write.mode("ignore").parquet(
         os.path.join(out_path, "totals", "batch_id=-1")
     )
 

@@ -20,12 +20,12 @@ from ..functions.timefmt import label_ms
 from ..operators import topic as TP
 from ..operators import traffic as TR
 from ..operators.sink import latest_totals, merge_totals
-from ..plans.log_jobs import LOG_TABLE, RECORD_COLUMNS, ingest_lines, publish
+from ..plans.log_jobs import LOG_TABLE, ingest_lines, publish, published_records
 from ..plans.message_jobs import MESSAGE_TABLE
-from ..plans.topic_jobs import RECORD_TABLE, TOTALS_TABLE, land_into, landed_messages
+from ..plans.topic_jobs import RECORD_TABLE, TOTALS_TABLE, TRAFFIC_FIELDS, land_into, landed_messages
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
-from ..sources.tables import read_table, spread, stream_table
+from ..sources.tables import read_table, stream_table
 from ..sources.topic import write_kafka
 from .event_time import EventTimeTotals, emitted_totals, seed_totals
 
@@ -49,7 +49,7 @@ def split_records(topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS):
     and released by the caller."""
 
     def split(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-        decoded = TP.decode_records(spread(TP.of_topic(batch, topic))).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = TP.decode_records(TP.of_topic(batch, topic), TRAFFIC_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         projected = TR.project_traffic(TP.decoded_messages(decoded), keep=("topic", *RECORD_ORDER), width_ms=width_ms)
         bad = TP.decode_errors(decoded).select("topic", "partition", "offset", "reason").unionByName(
             projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
@@ -144,9 +144,9 @@ class IngestBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch_id={batch_id}"
         if not self.bootstrap_servers:
-            publish(spread(batch), os.path.join(self.out_path, "lines", tag), self.topic, replace=True)
+            publish(batch, os.path.join(self.out_path, "lines", tag), self.topic, replace=True)
             return
-        lines = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = batch.persist(StorageLevel.MEMORY_AND_DISK)
         records, bad = ingest_lines(lines, self.topic)
         write_kafka(records, self.bootstrap_servers)
         bad.write.mode("overwrite").parquet(os.path.join(self.out_path, "lines", tag, "kind=quarantine"))
@@ -172,8 +172,7 @@ def log_ingest_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOP
     """Publish log lines as files land; each line once across restarts."""
     out_path = out_path or new_work_path(spark, "log_ingest_stream")
     _run(start_log_ingest(stream_table(spark, folder, LOG_TABLE), out_path, topic, available_now=True))
-    lines = spark.read.parquet(os.path.join(out_path, "lines"))
-    return lines.where(F.col("kind") == "record").select(*RECORD_COLUMNS)
+    return published_records(spark, os.path.join(out_path, "lines"))
 
 
 # ------------------------------------------------------------ topic landing
@@ -187,7 +186,7 @@ class LandBatch:
         self.topic = topic
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        land_into(batch.sparkSession, TP.of_topic(batch, self.topic), self.landed_path)
+        land_into(batch.sparkSession, TP.of_topic(batch, self.topic), self.landed_path, batch_id)
 
 
 def start_topic_landing(stream: DataFrame, landed_path: str, topic: str = DEFAULT_TOPIC, *, available_now: bool = False) -> StreamingQuery:
@@ -260,7 +259,7 @@ def start_arrival_totals(
         decoded = None
         messages = TP.of_topic(stream, topic)
     else:
-        decoded = TP.decode_records(TP.of_topic(stream, topic))
+        decoded = TP.decode_records(TP.of_topic(stream, topic), TRAFFIC_FIELDS)
         messages = TP.decoded_messages(decoded)
     projected = TR.project_traffic(messages, keep=("topic", "partition", "offset", "record_time"))
     rows = TR.valid_traffic(projected)

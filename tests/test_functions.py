@@ -3,6 +3,7 @@
 import math
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from sigtally.functions.attributes import attribute, attribute_pairs, last_wins
 from sigtally.functions.numbers import parse_double, parse_int32
 from sigtally.functions.text import java_trim, strip_bom
 from sigtally.functions.timefmt import epoch_ms, event_time, label_ms, window_end_ms
-from sigtally.functions.wire import decode_values, encode_message, int32_be_bytes, varint
+from sigtally.functions.wire import decode_array, encode_message, int32_be_bytes, varint
 
 from . import row_rules as R
 
@@ -143,7 +144,7 @@ def test_encode_matches_row_rules_and_decodes_back(spark, msg):
     row = spark.createDataFrame([tuple(msg[n] for n in names)], MESSAGE_SCHEMA)
     got = bytes(row.select(encode_message().alias("v")).first()["v"])
     assert got == R.encode(msg)
-    decoded = decode_values(__import__("pandas").Series([got])).iloc[0].to_dict()
+    decoded = decode_array(pa.array([got]), names).to_pylist()[0]
     assert decoded.pop("error") is None
     for n in names:
         a, b = decoded[n], msg[n]
@@ -162,8 +163,6 @@ def test_nan_payload_bits_survive_encoding(spark):
 
 
 def test_decode_odd_payloads():
-    import pandas as pd
-
     good = R.encode(_message())
     # Fields out of order, a repeated size (last wins) and an unknown tag 14.
     shuffled = good[::1]
@@ -179,12 +178,12 @@ def test_decode_odd_payloads():
         (R.encode({**_message(), "dest_ip": None}), "missing_field"),
         (R._varint(1 << 3 | 2) + R._varint(2) + b"\xff\xfe" + good, None),
     ]
-    frame = decode_values(pd.Series([c[0] for c in cases]))
-    for (value, err), (_, row) in zip(cases, frame.iterrows()):
+    found = decode_array(pa.array([c[0] for c in cases], pa.binary()), [f[0] for f in R.FIELDS]).to_pylist()
+    for (value, err), row in zip(cases, found):
         assert row["error"] == err, value
         assert R.decode(value)[1] == err
-    assert frame.iloc[1]["size"] == 9.0
-    assert frame.iloc[2]["size"] == 5.5
+    assert found[1]["size"] == 9.0
+    assert found[2]["size"] == 5.5
 
 
 def test_packed_arrival_key_orders_like_its_columns(spark):

@@ -2,12 +2,12 @@
 
 import math
 
-import pandas as pd
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sigtally.functions.wire import decode_values, encode_message
+from sigtally.functions.wire import decode_array, encode_message
 from sigtally.operators.late import mark_late
 from sigtally.operators.traffic import project_traffic, valid_traffic, window_totals
 from sigtally.plans import log_jobs, message_jobs
@@ -37,8 +37,8 @@ def test_decoding_inverts_encoding(spark, batch):
     df = spark.createDataFrame([tuple(m[n] for n in NAMES) for m in batch], MESSAGE_SCHEMA)
     values = [bytes(r.v) for r in df.select(encode_message().alias("v")).collect()]
     assert values == [R.encode(m) for m in batch]
-    decoded = decode_values(pd.Series(values))
-    for m, (_, row) in zip(batch, decoded.iterrows()):
+    decoded = decode_array(pa.array(values), NAMES).to_pylist()
+    for m, row in zip(batch, decoded):
         assert row["error"] is None
         for n in NAMES:
             got, want = row[n], m[n]

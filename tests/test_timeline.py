@@ -1,8 +1,8 @@
-"""The 13-message timeline: one prefix, 10 s windows, 5 s allowed disorder.
+"""A short timeline: one prefix, 10 s windows, 5 s allowed disorder.
 
-Times and sizes are made up for the test, in arrival order. Line 8 arrives
-behind the watermark while its window is still open (kept); line 13 arrives
-after its window closed (dropped); line 2 repeats line 1's message.
+Times and sizes are made up for the test, in arrival order. Line 5 arrives
+behind the newest event while its window is still open (kept); line 7 arrives
+after its window closed (dropped).
 """
 
 import datetime
@@ -16,21 +16,21 @@ from sigtally.streaming.event_time import emitted_totals
 from sigtally.streaming.jobs import MESSAGE_ORDER, split_messages, start_event_time_totals
 
 TIMELINE = [
-    ("16:18:49", 5), ("16:18:51", 5), ("16:18:54", 6), ("16:18:56", 7), ("16:18:58", 8), ("16:19:02", 9),
-    ("16:19:03", 10), ("16:18:53", 11), ("16:19:07", 12), ("16:19:09", 13), ("16:19:14", 14), ("16:19:17", 15),
-    ("16:18:55", 10),
+    ("07:42:03", 4), ("07:42:06", 6), ("07:42:08", 3), ("07:42:13", 8), ("07:42:09", 7), ("07:42:16", 2),
+    ("07:42:05", 9), ("07:42:21", 5), ("07:42:24", 12), ("07:42:27", 1), ("07:42:33", 14),
 ]
+LINES = len(TIMELINE)
 SCHEMA = "arrival_time timestamp, arrival_seq bigint, timestamp string, source_ip string, size double"
 
 
 def rows(lines=None):
-    start = datetime.datetime(2024, 9, 6, 16, 18, 49)
+    start = datetime.datetime(2023, 11, 21, 7, 42, 4)
     out = []
     for i, (t, size) in enumerate(TIMELINE, start=1):
         if lines and i not in lines:
             continue
         arrival = start + datetime.timedelta(seconds=2 * i)
-        out.append((arrival, i, f"2024/09/06 {t}.000", f"10.202.0.{i}", float(size)))
+        out.append((arrival, i, f"2023/11/21 {t}.000", f"10.77.0.{i}", float(size)))
     return out
 
 
@@ -41,15 +41,15 @@ def totals(df):
 def test_plain_batch(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
     got = totals(window_totals(valid_traffic(project_traffic(df))))
-    assert got == {"16:18:50": 5, "16:19:00": 47, "16:19:10": 44, "16:19:20": 29}
+    assert got == {"07:42:10": 29, "07:42:20": 10, "07:42:30": 18, "07:42:40": 14}
 
 
-def test_table_replay_drops_line_13(spark):
+def test_table_replay_drops_line_7(spark):
     df = spark.createDataFrame(rows(), SCHEMA)
     marked = mark_late(valid_traffic(project_traffic(df, keep=("arrival_time", "arrival_seq"))), MESSAGE_ORDER)
-    assert [r.arrival_seq for r in marked.where("late").collect()] == [13]
+    assert [r.arrival_seq for r in marked.where("late").collect()] == [7]
     got = totals(window_totals(marked.where(~F.col("late"))))
-    assert got == {"16:18:50": 5, "16:19:00": 37, "16:19:10": 44, "16:19:20": 29}
+    assert got == {"07:42:10": 20, "07:42:20": 10, "07:42:30": 18, "07:42:40": 14}
 
 
 def _land(spark, folder, batches):
@@ -64,30 +64,30 @@ def _run(spark, landing, out):
     assert q.exception() is None
 
 
-CLOSED = {"16:18:50": 5, "16:19:00": 37, "16:19:10": 44}
+CLOSED = {"07:42:10": 20, "07:42:20": 10}
 
 
 def test_stream_one_row_per_batch(spark, tmp_path):
-    _land(spark, str(tmp_path / "in"), [{i} for i in range(1, 14)])
+    _land(spark, str(tmp_path / "in"), [{i} for i in range(1, LINES + 1)])
     _run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert totals(emitted_totals(spark, str(tmp_path / "out"))) == CLOSED
 
 
 def test_stream_all_rows_in_one_batch(spark, tmp_path):
-    _land(spark, str(tmp_path / "in"), [set(range(1, 14))])
+    _land(spark, str(tmp_path / "in"), [set(range(1, LINES + 1))])
     _run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert totals(emitted_totals(spark, str(tmp_path / "out"))) == CLOSED
 
 
-def test_stream_restart_between_line_12_and_13(spark, tmp_path):
+def test_stream_restart_before_the_late_line(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _land(spark, landing, [{1, 2, 3}, {4, 5, 6, 7}, {8, 9, 10, 11, 12}])
+    _land(spark, landing, [{1, 2, 3}, {4, 5, 6}])
     _run(spark, landing, out)
-    spark.createDataFrame(rows({13}), SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "batch-999"))
+    spark.createDataFrame(rows(set(range(7, LINES + 1))), SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "batch-999"))
     _run(spark, landing, out)
     emitted = emitted_totals(spark, out)
     assert totals(emitted) == CLOSED
-    assert emitted.count() == 3
+    assert emitted.count() == 2
 
 
 def test_replayed_batch_emits_nothing_twice(spark, tmp_path):
@@ -96,13 +96,13 @@ def test_replayed_batch_emits_nothing_twice(spark, tmp_path):
 
     out = str(tmp_path / "out")
     handler = EventTimeTotals(split_messages(), MESSAGE_ORDER, out)
-    first = spark.createDataFrame(rows(set(range(1, 8))), SCHEMA)
-    second = spark.createDataFrame(rows(set(range(8, 14))), SCHEMA)
+    first = spark.createDataFrame(rows(set(range(1, 7))), SCHEMA)
+    second = spark.createDataFrame(rows(set(range(7, LINES + 1))), SCHEMA)
     handler(first, 0)
     handler(second, 1)
     handler(second, 1)
     assert totals(emitted_totals(spark, out)) == CLOSED
-    assert emitted_totals(spark, out).count() == 3
+    assert emitted_totals(spark, out).count() == 2
 
 
 def test_stream_hands_closed_totals_to_a_sink(spark, tmp_path):
@@ -112,7 +112,7 @@ def test_stream_hands_closed_totals_to_a_sink(spark, tmp_path):
         seen[batch_id] = [(r.window[11:19], r.size) for r in totals.collect()]
 
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _land(spark, landing, [{1, 2, 3, 4, 5, 6, 7}, {8, 9, 10, 11, 12, 13}])
+    _land(spark, landing, [{1, 2, 3, 4, 5, 6}, set(range(7, LINES + 1))])
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(landing)
     q = start_event_time_totals(stream, out, split=split_messages(), order=MESSAGE_ORDER, available_now=True, sink=sink)
     q.awaitTermination()
@@ -123,8 +123,8 @@ def test_old_state_versions_are_retired(spark, tmp_path):
     from sigtally.streaming import event_time
 
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _land(spark, landing, [{i} for i in range(1, 14)])
+    _land(spark, landing, [{i} for i in range(1, LINES + 1)])
     _run(spark, landing, out)
     kept = sorted(int(p.name.split("=")[1]) for p in (tmp_path / "out" / "state").iterdir() if p.name.startswith("batch_id="))
-    assert kept == list(range(13 - event_time.STATE_VERSIONS_KEPT, 13))
+    assert kept == list(range(LINES - event_time.STATE_VERSIONS_KEPT, LINES))
     assert totals(emitted_totals(spark, out)) == CLOSED
