@@ -68,13 +68,14 @@ class Model:
                     scores[i] = memo[words[i]] = self.term(words[i])
         return len(words), maximal_segments(np.array(scores))
 
-    def chance(self, words: int, score: float) -> float:
-        """How many segments with at least this score a clean text of that length has, on average."""
-        return self.rate * words * math.exp(-self.decay * score)
+    def surprise(self, words: int, score: float) -> float:
+        """Minus the logarithm of how many segments with at least this score a clean text of
+        that length has, on average."""
+        return self.decay * score - math.log(self.rate * words)
 
     def evidence(self, text: str | None) -> float:
         words, found = self.segments(text)
-        return sum(max(0.0, -math.log(self.chance(words, s))) for _, _, s in found)
+        return sum(max(0.0, self.surprise(words, s)) for _, _, s in found)
 
     def probability(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-min(max(self.intercept + self.slope * evidence, -30), 30)))
@@ -190,7 +191,7 @@ def score(model: Model, text: Column) -> Column:
             rows = []
             for text in texts:
                 words, found = shared.segments(text)
-                rated = [(a, b, s, -math.log(shared.chance(words, s))) for a, b, s in found]
+                rated = [(a, b, s, shared.surprise(words, s)) for a, b, s in found]
                 passages = [{"word": a, "words": b - a, "log_odds": s} for a, b, s, e in rated if e > 0]
                 rows.append((shared.probability(sum(max(0.0, e) for *_, e in rated)), passages))
             yield pd.DataFrame(rows, columns=["score", "passages"])
