@@ -29,8 +29,12 @@ WORD = re.compile(r"[^\W\d_]+")
 
 #: Strength of the Dirichlet prior, as a share of the documents counted.
 PRIOR = 0.1
-#: Least z-score and number of toxic documents for a term to have odds of its own.
-SIGNIFICANT, LEAST_DOCS = 3.0, 3
+#: Least z-score and log-odds for a term to have odds of its own. Weaker terms mostly follow
+#: the subject or language, not toxicity.
+SIGNIFICANT, LEAST_ODDS = 3.0, 1.5
+#: In how many toxic documents it must be, at least, and in which share of them: the rare words
+#: of a few copied documents say nothing about others.
+LEAST_DOCS, LEAST_SHARE = 3, 0.005
 #: Terms kept, by falling z-score, which bounds what each worker holds.
 MAX_TERMS = 50_000
 #: What a term without odds of its own takes off a segment.
@@ -114,7 +118,7 @@ def log_odds(terms: pd.DataFrame, toxic_total: float, clean_total: float) -> dic
     a, b = toxic + prior, clean + prior
     odds = np.log(a / (toxic_total + all_prior - a + 1)) - np.log(b / (clean_total + all_prior - b + 1))
     z = odds / np.sqrt(1 / a + 1 / b)
-    kept = np.nonzero(z >= SIGNIFICANT)[0]
+    kept = np.nonzero((z >= SIGNIFICANT) & (odds >= LEAST_ODDS))[0]
     kept = kept[np.lexsort((terms["term"].to_numpy()[kept], -z[kept]))][:MAX_TERMS]
     return dict(zip(terms["term"].to_numpy()[kept].tolist(), odds[kept].tolist(), strict=True))
 
@@ -157,8 +161,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> Mod
         "term-counts",
     )
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    # In at least LEAST_DOCS of a bounded number of documents, so this is bounded too.
-    model = Model(log_odds(counts.where(F.col("toxic") >= LEAST_DOCS).toPandas(), toxic or 0, clean or 0))
+    # The sample is bounded, and so are the terms that many of its documents share.
+    least = max(LEAST_DOCS, LEAST_SHARE * sample.where("label = 1").count())
+    model = Model(log_odds(counts.where(F.col("toxic") >= least).toPandas(), toxic or 0, clean or 0))
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
