@@ -32,9 +32,11 @@ PRIOR = 0.1
 #: Least z-score and log-odds for a term to have odds of its own. Weaker terms mostly follow
 #: the subject or language, not toxicity.
 SIGNIFICANT, LEAST_ODDS = 3.0, 1.5
-#: In how many toxic documents it must be, at least, and in which share of them: the rare words
-#: of a few copied documents say nothing about others.
+#: In how many toxic documents it must be, at least, and in which share of them.
 LEAST_DOCS, LEAST_SHARE = 3, 0.005
+#: It must also have as many different neighbours there, and at least this many for each of those
+#: documents. In copies of a text, a word always has the same neighbours, and says nothing about others.
+VARIED = 0.2
 #: Terms kept, by falling z-score, which bounds what each worker holds.
 MAX_TERMS = 50_000
 #: What a term without odds of its own takes off a segment.
@@ -142,6 +144,22 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
+def neighbours(texts: DataFrame, terms: dict[str, float]) -> dict[str, int]:
+    """For each of ``terms``, between how many different pairs of words it stands in ``texts``."""
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = set()
+            for text in batch["text"]:
+                words = ["", *WORD.findall(text.lower()), ""] if text else []
+                for before, word, after in zip(words, words[1:], words[2:], strict=False):
+                    found.update((t, before, after) for t in (word, *(word[:n] + "*" for n in STEMS)) if t in terms)
+            yield pd.DataFrame(sorted(found), columns=["term", "before", "after"], dtype=str)
+
+    counts = texts.mapInPandas(pairs, "term string, before string, after string").distinct().groupBy("term").count()
+    return {r["term"]: r["count"] for r in counts.collect()}
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> Model:
     """Fit a model on at most ``max_labels`` labelled documents. ``docs`` has ``doc_id``
     and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1)."""
@@ -163,7 +181,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> Mod
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     # The sample is bounded, and so are the terms that many of its documents share.
     least = max(LEAST_DOCS, LEAST_SHARE * sample.where("label = 1").count())
-    model = Model(log_odds(counts.where(F.col("toxic") >= least).toPandas(), toxic or 0, clean or 0))
+    shared = counts.where(F.col("toxic") >= least).toPandas()
+    model = Model(log_odds(shared, toxic or 0, clean or 0))
+    varied = neighbours(sample.where("label = 1"), model.terms)
+    docs_with = dict(zip(shared["term"], shared["toxic"], strict=True))
+    model.terms = {t: odds for t, odds in model.terms.items() if varied.get(t, 0) >= max(least, VARIED * docs_with[t])}
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
