@@ -30,7 +30,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_path(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), path, date="2025-01-01T00:00:00Z", min_revisit_bytes=0)
     fields = F.col("metadata.fields")
-    return warc.transactions(warc.read_records(spark, path)).select(
+    return warc.transactions(warc.read_records(spark, path).drop("payload")).select(
         fields["page-id"].cast("bigint").alias("page_id"),
         F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.digest").alias("payload_digest"),

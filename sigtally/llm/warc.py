@@ -26,7 +26,7 @@ FILE_RECORDS = 60_000
 
 RECORD = (
     "record_id string, type string, concurrent_to string, target_uri string, date string, "
-    "profile string, digest string, http_length bigint, fields map<string,string>, payload binary"
+    "profile string, digest string, payload_bytes bigint, fields map<string,string>, payload binary"
 )
 
 
@@ -138,7 +138,8 @@ def parse_record(data: bytes) -> dict | None:
         "date": named.get("warc-date"),
         "profile": named.get("warc-profile"),
         "digest": named.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-        "http_length": int(http["content-length"]) if http.get("content-length", "").isdigit() else None,
+        # A revisit names the length of the payload that it leaves out.
+        "payload_bytes": int(http["content-length"]) if http.get("content-length", "").isdigit() else len(block),
         "fields": fields,
         "payload": None if fields else block,
     }
@@ -178,12 +179,14 @@ def transactions(records: DataFrame) -> DataFrame:
     revisit), ``request`` and ``metadata``.
 
     Records are joined through the id that they are concurrent to. What is missing is
-    null, so a request whose response isn't in the archives still has its row.
+    null, so a request whose response isn't in the archives still has its row. Payloads
+    are left out if ``records`` has no such column, which saves shuffling them.
     """
     about = [c for c in records.columns if c not in ("concurrent_to", "fields", "payload")]
+    payload = [c for c in records.columns if c == "payload"]
     shaped = {
-        "response": (["response", "revisit"], F.struct(*about, F.coalesce("http_length", F.octet_length("payload").cast("bigint")).alias("payload_bytes"), "payload")),
-        "request": (["request"], F.struct(*about, "payload")),
+        "response": (["response", "revisit"], F.struct(*about, *payload)),
+        "request": (["request"], F.struct(*about, *payload)),
         "metadata": (["metadata"], F.struct(*about, "fields")),
     }
     own = records.select(
