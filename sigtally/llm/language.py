@@ -20,6 +20,7 @@ SIZES, RANKED = (1, 2, 3), 300
 MAX_DOCS = 2_000
 UNDETERMINED = "und"
 
+_DRAWS = 1 << 40
 _SPACE, _BITS = 32, 21  # a code point fits in 21 bits, so three fit in one integer
 
 
@@ -53,10 +54,13 @@ def ranked(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, max_docs: int = MAX_DOCS) -> dict[str, np.ndarray]:
     """Profiles from the ``text`` of documents with a ``lang``, at most ``max_docs`` for
     each language (those whose ids hash lowest). Null languages and ids are left out."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    named = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)).alias("draw"))
+    # Only ids that can be among the lowest are ranked, so a common language is no task's burden.
+    sizes = named.groupBy("lang").agg(F.count("*").alias("size"))
     chosen = (
-        docs.where("lang is not null and doc_id is not null")
-        .select("doc_id", "lang")
+        named.join(F.broadcast(sizes), "lang")
+        .where(F.col("draw") / _DRAWS * F.col("size") <= 2 * max_docs + 100)
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= max_docs)
         .select("doc_id", "lang")
