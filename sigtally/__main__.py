@@ -21,14 +21,16 @@ JOBS = {
     name: getattr(module, name)
     for module, names in (
         (log_jobs, ["log_scan", "log_parse", "log_messages", "log_validation_errors", "log_quarantine",
-                    "log_ingest_job", "log_ingest_strict", "log_to_totals"]),
+                    "log_ingest_job", "log_ingest_strict", "log_to_totals", "unpublished_lines"]),
         (message_jobs, ["traffic_projection", "prefix_traffic_messages", "prefix_traffic_by_width",
                         "message_counts_by_window", "message_validation_errors", "arrival_traffic_messages",
                         "late_replay_messages", "late_drop_audit", "late_rows_messages", "wire_encode",
+                        "window_message_types", "deduplicated_messages", "request_response_pairs", "procedure_report",
                         "messages_to_topic"]),
         (topic_jobs, ["topic_decode", "topic_decode_errors", "topic_decode_strict", "prefix_traffic_topic",
                       "traffic_job", "traffic_job_strict", "topic_landing", "incremental_topic_read",
-                      "next_read_positions"]),
+                      "next_read_positions", "topic_partition_lag", "traffic_job_upsert_table", "traffic_job_new_records",
+                      "totals_reconciliation"]),
         (sink_jobs, ["sink_append", "sink_upsert", "sink_distinct", "sink_conflicts"]),
         (stream_jobs, ["traffic_stream", "traffic_stream_messages", "log_ingest_stream", "topic_landing_stream",
                        "arrival_traffic_job", "arrival_traffic_stream"]),

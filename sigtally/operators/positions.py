@@ -57,6 +57,43 @@ def next_positions(records: DataFrame, positions: DataFrame, group_id: str, topi
     )
 
 
+def until_positions(records: DataFrame, updated: DataFrame) -> DataFrame:
+    """``records`` (of one topic) before the positions in ``updated``."""
+    ends = {r["partition"]: r["next_offset"] for r in updated.collect()}
+    before = F.lit(False)
+    for partition, offset in ends.items():
+        before = before | ((F.col("partition") == partition) & (F.col("offset") < offset))
+    return records.where(before)
+
+
+def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """``(group_id, topic, partition, next_offset, newest_offset, unread)`` for every partition of
+    the topics that a group follows, which are those it has a position for.
+
+    Records are counted once between the positions that any group holds, so the work doesn't
+    grow with the number of groups. Offsets can have gaps, hence the counting.
+    """
+    place = ["topic", "partition"]
+    stored = positions.groupBy("group_id", *place).agg(F.max("next_offset").alias("next_offset"))
+    cuts = stored.groupBy(*place).agg(F.collect_set("next_offset").alias("cuts"))
+    passed = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset")))
+    counts = (
+        records.select(*place, "offset")
+        .join(cuts, place, "left")
+        .groupBy(*place, passed.alias("passed"))
+        .agg(F.count("*").alias("n"), F.max("offset").alias("newest"))
+    )
+    follows = stored.select("group_id", "topic").distinct()
+    known = follows.join(counts.select(*place).distinct(), "topic").select("group_id", *place).union(stored.select("group_id", *place)).distinct()
+    unread = F.when(F.col("next_offset").isNull() | (F.col("passed") >= F.col("next_offset")), F.col("n")).otherwise(0)
+    return (
+        known.join(stored, ["group_id", *place], "left")
+        .join(counts, place, "left")
+        .groupBy("group_id", *place, "next_offset")
+        .agg(F.max("newest").alias("newest_offset"), F.coalesce(F.sum(unread), F.lit(0)).alias("unread"))
+    )
+
+
 def commit_positions(positions: DataFrame, updated: DataFrame) -> DataFrame:
     """The position table after storing ``updated`` rows (stamped now)."""
     key = ["group_id", "topic", "partition"]

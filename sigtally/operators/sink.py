@@ -9,7 +9,7 @@ helpers find and remove what the insert-only sink left behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["sourceIp", "window"]
@@ -56,6 +56,31 @@ def conflicting_totals(target: DataFrame) -> DataFrame:
     return summary.where(F.col("versions") > 1).select(*KEY, "rows", "versions", "min_size", "max_size")
 
 
+def reconcile_totals(target: DataFrame, totals: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Every pair of the totals table or of the recomputed ``totals``, with both sides' sizes and
+    a ``status``: ``agrees`` if each stored size is within ``tolerance`` of the computed one
+    (relative to it), else ``differs``, ``computed_only`` or ``stored_only``. Stored rows
+    with a NULL key are left out. NaN agrees only with NaN, and a NULL size with nothing."""
+    stored = target.where(F.col("sourceIp").isNotNull() & F.col("window").isNotNull()).groupBy(*KEY).agg(
+        F.count("*").alias("stored_rows"), F.count("size").alias("_sizes"), F.min("size").alias("stored_min"), F.max("size").alias("stored_max")
+    )
+    computed = F.col("computed_size")
+
+    def close(stored_size: Column) -> Column:
+        finite = F.abs(computed) < float("inf")
+        return (stored_size == computed) | (finite & (F.abs(stored_size - computed) <= F.abs(computed) * tolerance))
+
+    agrees = (F.col("_sizes") == F.col("stored_rows")) & close(F.col("stored_min")) & close(F.col("stored_max"))
+    status = (
+        F.when(F.col("stored_rows").isNull(), "computed_only")
+        .when(F.col("_computed").isNull(), "stored_only")
+        .when(agrees, "agrees")
+        .otherwise("differs")
+    )
+    both = totals.select(*KEY, F.col("size").alias("computed_size"), F.lit(True).alias("_computed")).join(stored, KEY, "full_outer")
+    return both.select(*KEY, "computed_size", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), "stored_min", "stored_max", status.alias("status"))
+
+
 def latest_totals(log: DataFrame, version_col: str = "batch_id") -> DataFrame:
     """Current totals of an append-only upsert log: per pair, the total of its
     highest version (``max_by`` aggregates partially, no sort)."""

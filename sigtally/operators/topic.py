@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.wire import decode_message, encode_message, int32_be_bytes
@@ -24,6 +24,14 @@ def to_records(messages: DataFrame, topic: str, partition: int | None = 0, keep:
     )
 
 
+def message_digest() -> Column:
+    """A digest of all thirteen fields: equal for equal messages, however they were encoded. An
+    absent field differs from an empty one; 0.0 equals -0.0, and NaN any NaN."""
+    size = F.col("size")
+    size = F.when(F.isnan(size), float("nan")).when(size == 0, 0.0).otherwise(size)
+    return F.unhex(F.sha2(encode_message({"size": size}), 256))
+
+
 def of_topic(records: DataFrame, topic: str) -> DataFrame:
     """Records of one topic; the predicate reaches the Parquet scan."""
     return records.where(F.col("topic") == F.lit(topic))

@@ -68,6 +68,13 @@ def window_counts(rows: DataFrame, *, end_col: str = "end_ms") -> DataFrame:
     return counts.select(F.col("prefix").alias("sourceIp"), label_ms(F.col(end_col)).alias("window"), "messages")
 
 
+def type_counts(rows: DataFrame) -> DataFrame:
+    """``(sourceIp, window, message_type, messages, size)``: number of rows and sum of
+    ``size`` per prefix, window and message type."""
+    sums = rows.groupBy("prefix", "end_ms", "message_type").agg(F.count(F.lit(1)).alias("messages"), F.sum("size").alias("size"))
+    return sums.select(F.col("prefix").alias("sourceIp"), label_ms(F.col("end_ms")).alias("window"), "message_type", "messages", "size")
+
+
 def reason_counts(projected: DataFrame) -> DataFrame:
     """``(reason, rows)`` for rows the totals cannot use."""
     bad = keep_where(projected, F.col("reason").isNotNull(), ["reason"])

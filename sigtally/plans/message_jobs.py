@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import label_ms, window_end_ms
 from ..functions.wire import encode_message
+from ..operators import exchanges as X
 from ..operators import traffic as TR
 from ..operators.late import late_audit, mark_late
 from ..operators.topic import to_records
@@ -113,6 +114,32 @@ def late_rows_messages(spark: SparkSession, folder: str, width_ms: int = WINDOW_
     )
 
 
+def window_message_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and traffic per prefix, 10 s event-time window and message type."""
+    return TR.type_counts(TR.valid_traffic(TR.project_traffic(_messages(spark, folder), keep=("message_type",))))
+
+
+def deduplicated_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The copy of each message that arrived first, and how many ``copies`` were landed. Copies
+    are equal in all thirteen fields; NULLs and NaNs compare equal."""
+    first = F.min(F.struct("arrival_time", "arrival_seq", "size")).alias("first")
+    found = _messages(spark, folder).groupBy(*FIELD_NAMES).agg(first, F.count(F.lit(1)).alias("copies"))
+    # Equal sizes can be written as 0.0 and -0.0; the first copy's own is kept.
+    fields = [F.col("first.size") if name == "size" else F.col(name) for name in FIELD_NAMES]
+    return found.select("first.arrival_seq", "first.arrival_time", *fields, "copies")
+
+
+def request_response_pairs(spark: SparkSession, folder: str, bound_ms: int = X.BOUND_MS) -> DataFrame:
+    """Each response with the latest request that it answers, and the delay between them."""
+    return X.answered_pairs(X.signalling_steps(_messages(spark, folder)), bound_ms)
+
+
+def procedure_report(spark: SparkSession, folder: str, bound_ms: int = X.BOUND_MS) -> DataFrame:
+    """Requests sent, answered and accepted per procedure and window, and their 95th
+    percentile delay: a falling share or a rising delay shows a failing node."""
+    return X.service_report(X.request_outcomes(X.signalling_steps(_messages(spark, folder)), bound_ms))
+
+
 def wire_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's protobuf wire bytes and their length."""
     encoded = _messages(spark, folder).select("arrival_seq", encode_message().alias("value"))
@@ -216,3 +243,43 @@ SELECT arrival_seq, arrival_time, prefix AS "sourceIp", {_LABEL_SQL} AS "window"
        make_timestamp(event_ms * 1000) AS event_time, size
 FROM replayed WHERE late
 """
+
+WINDOW_MESSAGE_TYPES_SQL = _USABLE_MESSAGES_SQL.replace("{width}", "10000") + f"""
+SELECT prefix AS "sourceIp", {_LABEL_SQL} AS "window", message_type, count(*) AS messages, sum(size) AS size
+FROM usable GROUP BY prefix, end_ms, message_type
+"""
+
+DEDUPLICATED_MESSAGES_SQL = f"""
+SELECT arrival_seq, arrival_time, {", ".join(f'"{name}"' for name in FIELD_NAMES)}, copies
+FROM (SELECT *, count(*) OVER (PARTITION BY {", ".join(f'"{name}"' for name in FIELD_NAMES)}) AS copies,
+             row_number() OVER (PARTITION BY {", ".join(f'"{name}"' for name in FIELD_NAMES)}
+                                ORDER BY arrival_time, arrival_seq) AS place
+      FROM s11_messages)
+WHERE place = 1
+"""
+
+_MATCHED_SQL = _USABLE_MESSAGES_SQL.replace("{width}", "10000") + r""",
+requests AS (SELECT *, left(message_type, -8) AS procedure, event_ms - event_ms % 10000 + 10000 AS window_ms
+             FROM parsed WHERE event_ms IS NOT NULL AND suffix(message_type, ' Request')),
+responses AS (SELECT *, left(message_type, -9) AS procedure
+              FROM parsed WHERE event_ms IS NOT NULL AND suffix(message_type, ' Response')),
+matched AS (
+  SELECT q.arrival_seq AS request_seq, a.arrival_seq AS response_seq, q.procedure, q.sequence_number,
+         q.source_ip AS requester, q.dest_ip AS responder, a.cause, a.event_ms - q.event_ms AS delay_ms
+  FROM requests q JOIN responses a
+    ON q.procedure = a.procedure AND q.sequence_number = a.sequence_number
+   AND q.source_ip = a.dest_ip AND q.dest_ip = a.source_ip AND a.event_ms - q.event_ms BETWEEN 0 AND 10000)
+"""
+
+REQUEST_RESPONSE_PAIRS_SQL = _MATCHED_SQL + """
+SELECT response_seq, request_seq, procedure, sequence_number, requester, responder, cause, delay_ms
+FROM matched QUALIFY row_number() OVER (PARTITION BY response_seq ORDER BY delay_ms, request_seq DESC) = 1
+"""
+
+PROCEDURE_REPORT_SQL = _MATCHED_SQL + """,
+outcomes AS (SELECT request_seq, min(delay_ms) AS delay_ms, bool_or(lower(trim(coalesce(cause, ''))) = 'request accepted') AS accepted
+             FROM matched GROUP BY request_seq)
+SELECT strftime(make_timestamp(window_ms * 1000), '%Y-%m-%d %H:%M:%S.%g') AS "window", procedure, count(*) AS requests,
+       count(delay_ms) AS answered, count(*) FILTER (WHERE accepted) AS accepted, quantile_disc(delay_ms, 0.95) AS p95_delay_ms
+FROM requests LEFT JOIN outcomes ON request_seq = arrival_seq GROUP BY window_ms, procedure
+"""

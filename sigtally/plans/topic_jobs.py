@@ -18,8 +18,8 @@ from ..operators import topic as TP
 from ..operators import traffic as TR
 from ..operators.landing import unlanded
 from ..operators.late import mark_late
-from ..operators.positions import commit_positions, new_records, next_positions
-from ..operators.sink import merge_totals
+from ..operators.positions import commit_positions, new_records, next_positions, unread_records, until_positions
+from ..operators.sink import merge_totals, reconcile_totals
 from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, MESSAGE_FIELDS, WINDOW_MS
 from ..session import new_work_path
 from ..sources.tables import read_table, read_written
@@ -105,25 +105,73 @@ def event_time_totals(decoded: DataFrame, *, width_ms: int = WINDOW_MS, delay_ms
     return late_filtered_totals(staged.where(F.col("reason").isNull()), width_ms=width_ms, delay_ms=delay_ms)
 
 
-def traffic_job(
-    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS
-) -> DataFrame:
-    """Flagship job: decode the topic, quarantine bad records, drop late rows,
-    total per prefix and window and upsert the totals into the totals table.
-    Returns the new totals."""
-    out = new_work_path(spark, "traffic_job")
-    staged = stage_traffic(decoded_topic(spark, folder, topic, TRAFFIC_FIELDS), os.path.join(out, "traffic_rows"), width_ms)
+def _stage_and_total(decoded: DataFrame, out: str, width_ms: int, delay_ms: int) -> DataFrame:
+    """Quarantine the unusable records of ``decoded`` and total the others without late
+    rows. Writes ``quarantine`` and ``totals`` below ``out`` and returns the totals."""
+    staged = stage_traffic(decoded, os.path.join(out, "traffic_rows"), width_ms)
     staged.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason").write.parquet(
         os.path.join(out, "quarantine")
     )
     totals = late_filtered_totals(staged.where(F.col("reason").isNull()), width_ms=width_ms, delay_ms=delay_ms)
     totals.write.parquet(os.path.join(out, "totals"))
-    totals = spark.read.parquet(os.path.join(out, "totals"))
+    return decoded.sparkSession.read.schema(totals.schema).parquet(os.path.join(out, "totals"))
+
+
+def run_traffic_job(
+    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS
+) -> tuple[DataFrame, DataFrame]:
+    """Flagship job: decode the topic, quarantine bad records, drop late rows,
+    total per prefix and window and upsert the totals into the totals table.
+    Returns the new totals and the totals table after the upsert."""
+    out = new_work_path(spark, "traffic_job")
+    totals = _stage_and_total(decoded_topic(spark, folder, topic, TRAFFIC_FIELDS), out, width_ms, delay_ms)
     merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
     merged.write.parquet(os.path.join(out, TOTALS_TABLE))
+    return totals, spark.read.schema(merged.schema).parquet(os.path.join(out, TOTALS_TABLE))
+
+
+def traffic_job(
+    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS
+) -> DataFrame:
+    """The new totals of the flagship job."""
+    return run_traffic_job(spark, folder, topic, width_ms, delay_ms)[0]
+
+
+def traffic_job_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals table as the flagship job leaves it."""
+    return run_traffic_job(spark, folder)[1]
+
+
+def traffic_job_new_records(
+    spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP, topic: str = DEFAULT_TOPIC, out: str | None = None
+) -> DataFrame:
+    """The flagship totals over the records that the group hasn't read yet. They are written to
+    ``<out>/totals``, as files to add to the totals table, and the position table with the
+    group's new positions follows. Stopped in between, a run is repeated rather than lost."""
+    out = out or new_work_path(spark, "traffic_job_new_records")
+    records, positions = read_table(spark, folder, RECORD_TABLE), read_table(spark, folder, POSITIONS_TABLE)
+    # Fixed before the totals, so records that arrive meanwhile wait for the next run.
+    updated = next_positions(records, positions, group_id, topic)
+    updated.write.parquet(os.path.join(out, "next_positions"))
+    updated = spark.read.schema(updated.schema).parquet(os.path.join(out, "next_positions"))
+    fresh = until_positions(new_records(records, positions, group_id, topic), updated).withColumnRenamed("record_time", "timestamp")
+    totals = _stage_and_total(TP.decode_records(fresh, TRAFFIC_FIELDS), out, WINDOW_MS, DELAY_MS)
+    commit_positions(positions, updated).write.parquet(os.path.join(out, POSITIONS_TABLE))
     return totals
 
 
+def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored totals against those recomputed from the topic: what is missing, outdated or
+    stored without records behind it."""
+    totals = event_time_totals(decoded_topic(spark, folder, names=TRAFFIC_FIELDS))
+    return reconcile_totals(read_table(spark, folder, TOTALS_TABLE), totals)
+
+
+def topic_partition_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records of each partition every consumer group has yet to read."""
+    return unread_records(read_table(spark, folder, RECORD_TABLE), read_table(spark, folder, POSITIONS_TABLE))
+
+
 def traffic_job_strict(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The flagship totals, but the job fails at the first undecodable record,
     bad event time or bad address instead of setting it aside."""
@@ -246,3 +294,17 @@ SELECT 's11-traffic' AS group_id, 'probe.gtpv2.s11' AS topic, coalesce(n.partiti
        coalesce(n.read_to, p.next_offset) AS next_offset
 FROM n FULL OUTER JOIN p ON n.partition = p.partition
 """
+
+TOPIC_PARTITION_LAG_SQL = """
+WITH places AS (
+  SELECT DISTINCT g.group_id, g.topic, r.partition
+  FROM (SELECT DISTINCT group_id, topic FROM read_positions) g JOIN s11_topic_records r ON r.topic = g.topic
+  UNION SELECT group_id, topic, partition FROM read_positions)
+SELECT s.group_id, s.topic, s.partition, any_value(p.next_offset) AS next_offset, max(r.offset) AS newest_offset,
+       count(r.offset) FILTER (WHERE p.next_offset IS NULL OR r.offset >= p.next_offset) AS unread
+FROM places s
+LEFT JOIN (SELECT group_id, topic, partition, max(next_offset) AS next_offset FROM read_positions GROUP BY ALL) p
+  ON p.group_id = s.group_id AND p.topic = s.topic AND p.partition = s.partition
+LEFT JOIN s11_topic_records r ON r.topic = s.topic AND r.partition = s.partition
+GROUP BY s.group_id, s.topic, s.partition
+"""

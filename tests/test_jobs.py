@@ -37,6 +37,11 @@ SQL_JOBS = [
     ("sink_conflicts", sink_jobs.sink_conflicts, sink_jobs.SINK_CONFLICTS_SQL),
     ("incremental_topic_read", topic_jobs.incremental_topic_read, topic_jobs.INCREMENTAL_TOPIC_READ_SQL),
     ("next_read_positions", topic_jobs.next_read_positions, topic_jobs.NEXT_READ_POSITIONS_SQL),
+    ("window_message_types", message_jobs.window_message_types, message_jobs.WINDOW_MESSAGE_TYPES_SQL),
+    ("deduplicated_messages", message_jobs.deduplicated_messages, message_jobs.DEDUPLICATED_MESSAGES_SQL),
+    ("request_response_pairs", message_jobs.request_response_pairs, message_jobs.REQUEST_RESPONSE_PAIRS_SQL),
+    ("procedure_report", message_jobs.procedure_report, message_jobs.PROCEDURE_REPORT_SQL),
+    ("topic_partition_lag", topic_jobs.topic_partition_lag, topic_jobs.TOPIC_PARTITION_LAG_SQL),
 ]
 
 
