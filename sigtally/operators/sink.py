@@ -81,12 +81,6 @@ def reconcile_totals(target: DataFrame, totals: DataFrame, tolerance: float = 1e
     return both.select(*KEY, "computed_size", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"), "stored_min", "stored_max", status.alias("status"))
 
 
-def latest_totals(log: DataFrame, version_col: str = "batch_id") -> DataFrame:
-    """Current totals of an append-only upsert log: per pair, the total of its
-    highest version (``max_by`` aggregates partially, no sort)."""
-    return log.groupBy(*KEY).agg(F.max_by("size", version_col).alias("size"))
-
-
 def write_jdbc(totals: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 10_000) -> None:
     """Insert totals into a database table over JDBC, in batches of
     ``batch_size`` rows per round trip from each partition."""

@@ -16,16 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timefmt import label_ms
 from ..operators import topic as TP
 from ..operators import traffic as TR
-from ..operators.sink import latest_totals, merge_totals
+from ..operators.sink import merge_totals
 from ..plans.log_jobs import LOG_TABLE, ingest_lines, publish, published_records
 from ..plans.message_jobs import MESSAGE_TABLE
 from ..plans.topic_jobs import RECORD_TABLE, TOTALS_TABLE, TRAFFIC_FIELDS, land_into, landed_messages
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
-from ..sources.tables import read_table, stream_table
+from ..sources.tables import read_table, read_written, stream_table
 from ..sources.topic import write_kafka
 from .event_time import EventTimeTotals, emitted_totals, seed_totals
 
@@ -208,26 +207,28 @@ def topic_landing_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_
 # ------------------------------------------------------------ arrival clock
 
 
-class UpsertLog:
-    """``foreachBatch`` sink for update-mode totals: each micro-batch's updated
-    totals are appended under its ``batch_id``; the current value of a pair is
-    the one from its highest batch (see ``operators.sink.latest_totals``)."""
+class ArrivalBatch:
+    """``foreachBatch`` function that totals a micro-batch by arrival window.
 
-    def __init__(self, log_path: str):
-        self.log_path = log_path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch_id={batch_id}"))
+    Totals by arrival add up, so a batch writes only its own sums, to
+    ``<out>/partial_totals/batch_id=N``, and readers add them. No window is kept in
+    memory between batches and none is ever too late. A replayed batch replaces its folders.
+    """
 
+    def __init__(self, out_path: str, split, processing_clock: bool = False):
+        self.out_path = out_path
+        self.split = split
+        self.processing_clock = processing_clock
 
-def arrival_window_totals(rows: DataFrame, arrival_col: str, width: str = "10 seconds") -> DataFrame:
-    """Streaming totals per prefix and tumbling window of ``arrival_col``."""
-    sums = rows.groupBy("prefix", F.window(arrival_col, width)).agg(F.sum("size").alias("size"))
-    return sums.select(
-        F.col("prefix").alias("sourceIp"),
-        label_ms(F.unix_millis(F.col("window.end"))).alias("window"),
-        "size",
-    )
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows, bad, cached = self.split(batch)
+        clock = F.current_timestamp() if self.processing_clock else F.col("record_time")
+        # Micro-batch plans run without adaptive execution, so the few sums are narrowed here.
+        sums = TR.window_totals(TR.arrival_windows(rows, clock)).coalesce(max(1, batch.rdd.getNumPartitions()))
+        for name, part in (("partial_totals", sums), ("quarantine", bad)):
+            part.write.mode("overwrite").parquet(os.path.join(self.out_path, name, f"batch_id={batch_id}"))
+        for df in cached:
+            df.unpersist()
 
 
 def start_arrival_totals(
@@ -236,12 +237,11 @@ def start_arrival_totals(
     *,
     topic: str = DEFAULT_TOPIC,
     processing_clock: bool = False,
-    lateness_bound: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
     landed: bool = False,
-) -> list[StreamingQuery]:
-    """Start the arrival-clock totals and its quarantine.
+) -> StreamingQuery:
+    """Start the arrival-clock totals, with a quarantine beside them.
 
     ``stream`` holds topic records, or with ``landed`` the typed messages a
     landing job already decoded (``landed_messages`` columns); then nothing is
@@ -250,55 +250,29 @@ def start_arrival_totals(
 
     With ``processing_clock`` the window is that of the processing time of the
     micro-batch; otherwise that of the record's own timestamp (its arrival at
-    the broker). Totals live in Spark's state store, checkpointed with the read
-    position; updated totals go to an upsert log. Without ``lateness_bound``
-    nothing is ever dropped and state keeps every window; a bound (e.g.
-    ``"1 hour"``) evicts windows that far behind the newest arrival.
+    the broker). ``current_totals`` reads the result.
     """
-    if landed:
-        decoded = None
-        messages = TP.of_topic(stream, topic)
-    else:
-        decoded = TP.decode_records(TP.of_topic(stream, topic), TRAFFIC_FIELDS)
-        messages = TP.decoded_messages(decoded)
-    projected = TR.project_traffic(messages, keep=("topic", "partition", "offset", "record_time"))
-    rows = TR.valid_traffic(projected)
-    clock = "record_time"
-    if processing_clock:
-        rows = rows.withColumn("processed_at", F.current_timestamp())
-        clock = "processed_at"
-        lateness_bound = lateness_bound or "0 seconds"
-    if lateness_bound:
-        rows = rows.withWatermark(clock, lateness_bound)
-    totals = arrival_window_totals(rows, clock)
-    writer = totals.writeStream.outputMode("update").foreachBatch(UpsertLog(os.path.join(out_path, "totals_log")))
-    writer = writer.option("checkpointLocation", os.path.join(out_path, "checkpoint"))
-    bad = projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-    if decoded is not None:
-        bad = TP.decode_errors(decoded).select("topic", "partition", "offset", "reason").unionByName(bad)
-    bad_writer = bad.writeStream.format("parquet").option("path", os.path.join(out_path, "quarantine")).option(
-        "checkpointLocation", os.path.join(out_path, "quarantine_checkpoint")
-    )
+    handler = ArrivalBatch(out_path, split_landed(topic) if landed else split_records(topic), processing_clock)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_path, "checkpoint"))
     if available_now:
-        writer, bad_writer = writer.trigger(availableNow=True), bad_writer.trigger(availableNow=True)
+        writer = writer.trigger(availableNow=True)
     elif processing_time:
-        writer, bad_writer = writer.trigger(processingTime=processing_time), bad_writer.trigger(processingTime=processing_time)
-    return [writer.start(), bad_writer.start()]
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
 
 def current_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest total of every pair an arrival-clock stream wrote."""
-    return latest_totals(spark.read.parquet(os.path.join(out_path, "totals_log")))
+    """The total of every pair an arrival-clock stream has met so far."""
+    sums = read_written(spark, os.path.join(out_path, "partial_totals"), "sourceIp string, window string, size double, batch_id bigint")
+    return sums.groupBy("sourceIp", "window").agg(F.sum("size").alias("size"))
 
 
 def arrival_traffic_job(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
     """Checkpointed totals per prefix and 10 s window of record arrival time."""
     out_path = out_path or new_work_path(spark, "arrival_traffic_job")
-    for q in start_arrival_totals(stream_table(spark, folder, RECORD_TABLE), out_path, topic=topic, available_now=True):
-        _run(q)
+    _run(start_arrival_totals(stream_table(spark, folder, RECORD_TABLE), out_path, topic=topic, available_now=True))
     totals = current_totals(spark, out_path)
-    # The totals table after the upserts: earlier pairs the stream did not touch
-    # keep their rows; every pair it wrote holds its latest total once.
+    # The totals table after the upsert: pairs that the stream didn't meet keep their rows.
     merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
     merged.write.parquet(os.path.join(new_work_path(spark, "arrival_totals"), TOTALS_TABLE))
     return totals
@@ -307,9 +281,5 @@ def arrival_traffic_job(spark: SparkSession, folder: str, topic: str = DEFAULT_T
 def arrival_traffic_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
     """Live totals per prefix over 10 s windows of processing time."""
     out_path = out_path or new_work_path(spark, "arrival_traffic_stream")
-    queries = start_arrival_totals(
-        stream_table(spark, folder, RECORD_TABLE), out_path, topic=topic, processing_clock=True, available_now=True
-    )
-    for q in queries:
-        _run(q)
+    _run(start_arrival_totals(stream_table(spark, folder, RECORD_TABLE), out_path, topic=topic, processing_clock=True, available_now=True))
     return current_totals(spark, out_path)

@@ -8,6 +8,7 @@ after its window closed (dropped).
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sigtally.operators.late import mark_late
@@ -119,6 +120,24 @@ def test_stream_hands_closed_totals_to_a_sink(spark, tmp_path):
     assert dict(kv for rows in seen.values() for kv in rows) == CLOSED
 
 
+def test_stream_resumes_after_failing_within_a_batch(spark, tmp_path):
+    """The query stops after a batch's totals are written, but before its state is."""
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, landing, [{1, 2, 3, 4, 5, 6}, set(range(7, LINES + 1))])
+
+    def broken(totals, batch_id):
+        if batch_id == 1:
+            raise OSError("the sink is away")
+
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(landing)
+    q = start_event_time_totals(stream, out, split=split_messages(), order=MESSAGE_ORDER, available_now=True, sink=broken)
+    with pytest.raises(Exception, match="the sink is away"):
+        q.awaitTermination()
+    _run(spark, landing, out)
+    assert totals(emitted_totals(spark, out)) == CLOSED
+    assert emitted_totals(spark, out).count() == 2
+
+
 def test_old_state_versions_are_retired(spark, tmp_path):
     from sigtally.streaming import event_time
 
