@@ -26,6 +26,8 @@ from .common import label_sample, staged
 #: Words, and word beginnings, which catch inflected and compound forms.
 STEMS = (5, 6)
 WORD = re.compile(r"[^\W\d_]+")
+#: What stands between words, for Spark's own expressions.
+BETWEEN = r"[^\p{L}\p{Nl}\p{No}]+"
 
 #: Strength of the Dirichlet prior, as a share of the documents counted.
 PRIOR = 0.1
@@ -35,7 +37,7 @@ SIGNIFICANT, LEAST_ODDS = 3.0, 1.5
 #: In how many toxic documents it must be, at least, and in which share of them.
 LEAST_DOCS, LEAST_SHARE = 3, 0.005
 #: It must also have as many different neighbours there, and at least this many for each of those
-#: documents. In copies of a text, a word always has the same neighbours, and says nothing about others.
+#: documents. In a fixed phrase, a word always has the same neighbours, and says nothing about others.
 VARIED = 0.2
 #: Terms kept, by falling z-score, which bounds what each worker holds.
 MAX_TERMS = 50_000
@@ -162,9 +164,11 @@ def neighbours(texts: DataFrame, terms: dict[str, float]) -> dict[str, int]:
 
 def fit(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> Model:
     """Fit a model on at most ``max_labels`` labelled documents. ``docs`` has ``doc_id``
-    and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1)."""
+    and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Documents with the same words
+    and label count once, so copies neither lend weight to their words nor take it from them."""
     chosen = label_sample(labels, "toxic", max_labels)
-    sample = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "labelled-texts")
+    words = F.trim(F.regexp_replace(F.lower("text"), BETWEEN, " ")).alias("text")
+    sample = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(words, "label").distinct(), "labelled-texts")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
