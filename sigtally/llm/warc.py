@@ -117,20 +117,20 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
 
 
-def parse_record(data: bytes) -> dict | None:
-    """One record's columns from its bytes (after ``WARC/``), or None if its block
-    is still incomplete."""
+def parse_record(data: bytes) -> tuple[dict, bytes] | None:
+    """One record's columns from its bytes (after ``WARC/``), and the bytes that follow its
+    block; or None if the block is still incomplete."""
     head, _, block = data.partition(b"\r\n\r\n")
     named = _fields(head)
     size = int(named.get("content-length", 0))
     if len(block) < size:
         return None
-    block, http = block[:size], {}
+    block, rest, http = block[:size], block[size:], {}
     if named.get("content-type", "").startswith("application/http"):
         head, _, block = block.partition(b"\r\n\r\n")
         http = _fields(head)
     fields = _fields(block) if named.get("content-type") == "application/warc-fields" else {}
-    return {
+    record = {
         "record_id": named.get("warc-record-id"),
         "type": named.get("warc-type"),
         "concurrent_to": named.get("warc-concurrent-to"),
@@ -143,6 +143,7 @@ def parse_record(data: bytes) -> dict | None:
         "fields": fields,
         "payload": None if fields else block,
     }
+    return record, rest
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -150,7 +151,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Files are streamed, so a task holds a few records, not a file. Text inside a
     payload that looks like the start of a record is recognised by the length that the
-    record's head gives. A record cut short by the end of its file raises an error.
+    record's head gives. So are records that arrive joined: the line reader can miss a border
+    if line ends stand before it and its buffer ends there. A record cut short by the end of its
+    file raises an error, and so does anything but line ends between two records.
     """
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,9 +165,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError(f"{file} ends within a record")
                 file = at
                 parts.append(value if parts else value.removeprefix(b"WARC/"))
-                if record := parse_record(b"\r\n\r\nWARC/".join(parts)):
+                while parts and (parsed := parse_record(b"\r\n\r\nWARC/".join(parts))):
+                    record, rest = parsed
                     found.append(record)
-                    parts = []
+                    rest = rest.lstrip(b"\r\n")
+                    if rest and not rest.startswith(b"WARC/"):
+                        raise ValueError(f"{file} has a record that is longer than its head says")
+                    parts = [rest.removeprefix(b"WARC/")] if rest else []
             if found:
                 yield pd.DataFrame(found)
         if parts:

@@ -47,6 +47,18 @@ def test_round_trip(spark, least, broadcast_rows):
     assert all(bytes(r.request.payload) == b"" and r.request.target_uri == r.response.target_uri for r in found)
 
 
+def test_pages_are_whole_wherever_the_read_buffer_ends(spark):
+    """Small buffers end at every place around a record's border."""
+    pages = [(i, f"http://a.example/{i}", "x" * (i % 97) + "\r\n" * (i % 3)) for i in range(3000)]
+    spark.conf.set("io.file.buffer.size", "512")
+    try:
+        found = captures(spark, pages, min_revisit_bytes=1000)
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    whole = {int(r.metadata.fields["page-id"]): bytes(r.response.payload).decode() for r in found if r.metadata and r.response and r.request}
+    assert len(found) == len(pages) and whole == {i: html for i, _, html in pages}
+
+
 def test_no_pages(spark):
     assert captures(spark, []) == []
 
@@ -62,3 +74,10 @@ def test_a_record_cut_short_is_an_error(spark):
     spark.createDataFrame([("WARC/1.1\r\nContent-Length: 99\r\n\r\nshort",)], "value string").write.text(path)
     with pytest.raises(Exception, match="ends within a record"):
         warc.read_records(spark, path).collect()
+
+
+def test_a_record_longer_than_its_head_says_is_an_error(spark):
+    path = new_work_path(spark, "long")
+    spark.createDataFrame([("WARC/1.1\r\nContent-Length: 2\r\n\r\nlonger",)], "value string").write.text(path)
+    with pytest.raises(Exception, match="longer than its head says"):
+        warc.read_records(spark, path).collect()
