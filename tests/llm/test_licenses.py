@@ -11,7 +11,7 @@ from sigtally.llm import licenses
 
 @pytest.fixture(scope="module")
 def index():
-    return licenses.Index(licenses.NOTICES)
+    return licenses.Index(licenses.NOTICES + licenses.full_texts())
 
 
 def test_every_notice_is_found_in_a_text(index):
@@ -20,6 +20,25 @@ def test_every_notice_is_found_in_a_text(index):
         assert index.scan(f"Some words before. {text.upper()}.\nAnd after.") == [(name, 1.0, 3, size)]
 
 
+def test_every_full_text_is_found_whole(index):
+    for name, text in licenses.full_texts():
+        size = len(licenses.WORD.findall(text.lower()))
+        assert index.scan(f"Some words before.\n{text}\nAnd after.") == [(name, 1.0, 3, size)]
+
+
+@pytest.mark.parametrize(
+    ("name", "header"),
+    [
+        ("GPL-3.0", "Foo is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+        ("GPL-2.0", "This file is free software; you can redistribute it and/or modify it under the terms of version 2 of the GNU General Public License as published by the Free Software Foundation."),
+        ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+        ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ],
+)
+def test_headers_of_source_files(index, name, header):
+    assert [x[0] for x in index.scan(f"# Copyright (C) 2020 A. Author\n# {header}\nimport os")] == [name]
+
+
 def test_changed_notices(index):
     """A changed, a missing and an added word, made up for the test."""
     notice = "Permission is hereby granted free of charge to any body obtaining a copy of this said software and associated files"
