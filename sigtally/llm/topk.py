@@ -24,6 +24,13 @@ STEP = 8
 _LEAST = -(1 << 62)
 
 
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` best ids' best rows; equal scores go to the smaller id."""
+    order = np.lexsort((ids, -scores))
+    first = np.unique(ids[order], return_index=True)[1]
+    return order[np.sort(first)[:k]]
+
+
 class Shard:
     """Posting lists over the rows of one shard, in order of their ids."""
 
@@ -38,7 +45,7 @@ class Shard:
         self.most, self.least = self.values.max(axis=0, initial=0), self.values.min(axis=0, initial=0)
 
     def search(self, query: int, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` rows other than the query's own; equal
+        """The best ``k`` ids other than the query's own, with their best scores; equal
         scores go to the smaller id."""
         weights = weights[: self.values.shape[1]]
         bounds = np.maximum(weights * self.most[: len(weights)], weights * self.least[: len(weights)])
@@ -52,11 +59,13 @@ class Shard:
                 rows, values = self.lists[term]
                 scores[rows] += weights[term] * values
             done = min(done + STEP, len(terms))
-            # The exact scores of the leading rows give a threshold that k rows reach.
+            # The exact scores of the leading rows give a threshold that k ids reach.
             likely = np.argpartition(scores, -min(4 * k, len(scores)))[-4 * k :]
-            exact = np.sort((self.values[likely][:, : len(weights)] @ weights)[~np.isin(likely, own)])
-            if len(exact) >= k:
-                threshold = max(threshold, exact[-k])
+            likely = likely[~np.isin(likely, own)]
+            exact = self.values[likely][:, : len(weights)] @ weights
+            best = _best(self.ids[likely], exact, k)
+            if len(best) == k:
+                threshold = max(threshold, exact[best[-1]])
         scores[own] = _LEAST
         rows = np.nonzero(scores >= max(threshold - rest[done], _LEAST + 1))[0]
         scores = scores[rows]
@@ -65,7 +74,7 @@ class Shard:
             scores += self.values[rows][:, probed] @ weights[probed]
             keep = scores + rest[min(at + STEP, len(terms))] >= threshold
             rows, scores = rows[keep], scores[keep]
-        best = np.lexsort((self.ids[rows], -scores))[:k]
+        best = _best(self.ids[rows], scores, k)
         return self.ids[rows[best]], scores[best]
 
 

@@ -39,6 +39,12 @@ def test_equals_brute_force(spark, zeros, shard_rows):
     assert rows(topk.top_k(frame(vectors), frame(queries), 5, shard_rows, 10)) == brute_force(vectors, queries, 5)
 
 
+def test_repeats_of_the_best_row_take_no_places(spark):
+    vectors = [(i, [i, 1]) for i in range(40)] + [(39, [39, 1])] * 30 + [(38, [3, 1])] * 5
+    frame = spark.createDataFrame(vectors, "vec_id long, vector array<long>")
+    assert rows(topk.top_k(frame, frame.where("vec_id = 1"))) == brute_force(vectors, [(1, [1, 1])], 5)
+
+
 def test_few_or_no_rows(spark):
     frame = lambda data: spark.createDataFrame(data, "vec_id long, vector array<long>")
     assert rows(topk.top_k(frame([]), frame([]))) == []
