@@ -46,10 +46,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     and text count as one document; a missing id comes last."""
     keyed = docs.withColumn("_text", F.md5(F.col("text").cast("binary")))
     found = simhash.near_duplicates(keyed, shingle=4, max_bits=4, keep=("_text",))
-    group = ["component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("alone")]
-    each = found.groupBy("doc_id", "_text", *group).agg(F.count("*").alias("rows"))
+    each = found.groupBy("doc_id", "_text", "root").agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_text", "rows")).alias("first")
-    kept = staged(each.groupBy("component_id", "alone").agg(first).select("first.doc_id", "first._text", "first.rows"), "kept-documents")
+    kept = staged(each.groupBy("root").agg(first).select("first.doc_id", "first._text", "first.rows"), "kept-documents")
 
     def matching(keys: DataFrame) -> DataFrame:
         keys = broadcast_if_small(keys.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_digest")), BROADCAST_KEYS)

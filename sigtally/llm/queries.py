@@ -20,7 +20,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash and the least id among its near-duplicates."""
-    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, max_bits=4)
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, max_bits=4).drop("root")
     return found.withColumn("fingerprint", simhash.hex_fingerprint(F.col("fingerprint")))
 
 

@@ -111,8 +111,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, the columns named in ``keep``,
-    ``fingerprint`` (signed 64-bit) and ``component_id``, the least document id that links
-    lead to.
+    ``fingerprint`` (signed 64-bit), ``component_id``, the least document id that links
+    lead to, and ``root``, the least fingerprint there. Unlike ids, roots never clash.
 
     Documents with equal fingerprints count as one while links are sought, so copies
     are never paired with each other. Null and empty texts have fingerprint 0. A row
@@ -125,8 +125,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, keep:
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
     least = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = member.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint", "left").select("doc_id", *keep, "fingerprint", "component_id")
+    classes = member.join(least, "root").select("fingerprint", "component_id", "root")
+    return prints.join(classes, "fingerprint", "left").select("doc_id", *keep, "fingerprint", "component_id", "root")
 
 
 def hex_fingerprint(value: Column) -> Column:

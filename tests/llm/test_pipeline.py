@@ -31,6 +31,13 @@ def test_one_of_each_group_stays(spark):
     assert sorted(kept, key=str) == sorted([(2, one), (3, two), (None, "alone"), (7, "")], key=str)
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    rng = random.Random(13)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(900)], k=400)) for _ in range(2)]
+    docs = spark.createDataFrame([(1, t, "en", "s", 1) for t in texts] + [(2, texts[0], "en", "s", 1)], COLUMNS)
+    assert sorted((r.doc_id, r.text) for r in pipeline.drop_near_duplicates(spark, docs, "").collect()) == sorted((1, t) for t in texts)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in pipeline.STAGES])
 def test_empty_input(spark, stage):
     assert stage(spark, spark.createDataFrame([], COLUMNS), data("sf0.001")).count() == 0
