@@ -3,12 +3,14 @@ folder that holds the tables, and returns its full result."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_path
 from ..sources.tables import read_table
-from . import bpe, decontamination, language, licenses, quality, sharding, simhash, topk, toxicity, warc
+from . import bpe, clustering, decontamination, language, licenses, quality, sharding, simhash, topk, toxicity, warc, whitening
 from .common import id_bucket, staged
 
 
@@ -98,3 +100,40 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in every document, with its coverage and span."""
     docs = read_table(spark, folder, "documents")
     return docs.select("doc_id", F.explode(licenses.notices(F.col("text"))).alias("notice")).select("doc_id", "notice.*")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the 16 leading components of the distinct vectors, each scaled to
+    variance one."""
+    vectors = whitening.integer_vectors(read_table(spark, folder, "embeddings"), scale=64, offset=1_000_000)
+    model = whitening.fit(vectors, components=16)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    # A deviation past 64 bits, which takes millions of vectors, is null here.
+    return whitening.whiten(vectors, model).select(
+        "vec_id",
+        "component",
+        F.lit(model.count).cast("bigint").alias("n"),
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        "whitened",
+        F.element_at(F.array(*map(F.lit, model.explained.tolist())), F.col("component")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+WHITENED = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster after ten rounds from eight vectors chosen by a hash of their
+    ids, with the squared distances summed over the cluster and over all."""
+    vectors = clustering.integer_vectors(read_table(spark, folder, "embeddings"), scale=1024, dimensions=64)
+    found, centroids = clustering.cluster(vectors, clustering.first_by_hash(vectors, k=8, seed=3), rounds=10)
+    digests = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = (  # one row for each cluster
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+        .join(sums, "cluster")
+        .crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))
+    )
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
