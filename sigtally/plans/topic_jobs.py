@@ -73,22 +73,23 @@ def traffic_rows(decoded: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
 RECORD_ORDER = ["record_time", "partition", "offset"]
 
 
+def traffic_or_reason(decoded: DataFrame, width_ms: int = WINDOW_MS) -> DataFrame:
+    """Every decoded record as a narrow traffic row: ``topic, partition, offset, record_time,
+    prefix, event_ms, end_ms, size, reason``. ``reason`` is NULL for usable rows, else
+    ``malformed``, ``missing_field``, ``bad_timestamp`` or ``bad_source_ip``."""
+    projected = TR.project_traffic(decoded, keep=("topic", *RECORD_ORDER, "error"), width_ms=width_ms)
+    return projected.select("topic", *RECORD_ORDER, "prefix", "event_ms", "end_ms", "size", F.coalesce("error", "reason").alias("reason"))
+
+
 def stage_traffic(decoded: DataFrame, path: str, width_ms: int = WINDOW_MS) -> DataFrame:
-    """Write every record of ``decoded`` once, as a narrow traffic row, to the
-    table at ``path`` and return that table.
+    """Write every record of ``decoded`` once, as a narrow traffic row
+    (``traffic_or_reason``), to the table at ``path`` and return that table.
 
-    Columns: ``topic, partition, offset, record_time, prefix, event_ms,
-    end_ms, size, reason``; ``reason`` is NULL for usable rows, else
-    ``malformed``, ``missing_field``, ``bad_timestamp`` or ``bad_source_ip``.
     Later passes (quarantine, the late rule's two passes) read this table, so
     records are decoded once, and lineage is cut at a reliable store rather
     than held in executor memory. ``path`` must not exist yet.
     """
-    projected = TR.project_traffic(decoded, keep=("topic", *RECORD_ORDER, "error"), width_ms=width_ms)
-    rows = projected.select(
-        "topic", *RECORD_ORDER, "prefix", "event_ms", "end_ms", "size", F.coalesce("error", "reason").alias("reason")
-    )
-    rows.write.parquet(path)
+    traffic_or_reason(decoded, width_ms).write.parquet(path)
     return decoded.sparkSession.read.parquet(path)
 
 

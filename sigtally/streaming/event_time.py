@@ -1,17 +1,12 @@
 """Event-time totals over a stream, with the exact late-row rule.
 
-Spark's built-in watermark advances only between micro-batches, so which rows
-it drops depends on how input happens to be batched. This handler applies the
-arrival-order rule of ``operators.late`` inside each micro-batch instead, seeded
-with the greatest event time of all earlier batches, so the result is the same
-however the input is split.
-
-State between batches is small and kept as a versioned table: the partial sums
-of windows still open and the greatest event time seen. Each micro-batch
-writes its closed windows, its quarantine and its new state under its own
-``batch_id``; a batch replayed after a failure overwrites exactly its own
-output and reads the state of the batch before it, so every window is emitted
-once, with its full total, across stops and restarts.
+Spark's built-in watermark advances only between micro-batches, so which rows it drops depends on how
+input happens to be batched. Here rows come in arrival order (``arrival_order``), and the rule of
+``operators.late`` is applied to each batch, starting from the greatest event time before it.
+
+Between batches, only the partial sums of open windows are kept. Each batch writes its closed windows
+under its own id, so a batch that is run again after a failure replaces its own output: every window
+is emitted once, with its full total, across stops and restarts.
 """
 
 from __future__ import annotations
@@ -20,119 +15,42 @@ import os
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import label_ms
 from ..operators.late import mark_late
 from ..schema import DELAY_MS, WINDOW_MS
-
-# Turns a micro-batch into (usable traffic rows, quarantined rows, DataFrames it
-# cached that the handler releases when the batch is done).
-RowSplitter = Callable[[DataFrame], tuple[DataFrame, DataFrame, list[DataFrame]]]
+from .arrival_order import ArrivalOrder
 
 
-class EventTimeTotals:
-    """A ``foreachBatch`` function emitting each window's total once it closes."""
+class EventTimeTotals(ArrivalOrder):
+    """Writes each window's total once it closes, and hands it to ``sink`` if there is one."""
 
-    def __init__(
-        self,
-        split: RowSplitter,
-        order: list[str],
-        out_path: str,
-        *,
-        width_ms: int = WINDOW_MS,
-        delay_ms: int = DELAY_MS,
-        sink: Callable[[DataFrame, int], None] | None = None,
-    ):
-        self.sink = sink
-        self.split = split
-        self.order = order
+    def __init__(self, *args, width_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS, sink: Callable[[DataFrame, int], None] | None = None, **options):
+        super().__init__(*args, **options)
         self.width_ms = width_ms
         self.delay_ms = delay_ms
-        self.written_states: list[int] = []
-        self.totals_path = os.path.join(out_path, "totals")
-        self.quarantine_path = os.path.join(out_path, "quarantine")
-        self.state_path = os.path.join(out_path, "state")
-
-    def _previous_state(self, spark, batch_id: int) -> tuple[DataFrame | None, int | None]:
-        # Micro-batch ids follow each other from 0, so only the first batch has no state before it.
-        if batch_id == 0:
-            return None, None
-        path = os.path.join(self.state_path, f"batch_id={batch_id - 1}")
-        try:
-            state = spark.read.parquet(path)
-        except AnalysisException as missing:
-            raise RuntimeError(f"the stream's state is gone: {path}; open windows can't be totalled without it") from missing
-        seen = state.where(F.col("prefix").isNull()).agg(F.max("seen_ms")).first()[0]
-        return state.where(F.col("prefix").isNotNull()).select("prefix", "end_ms", "size"), seen
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        open_before, seen_before = self._previous_state(spark, batch_id)
-        rows, bad, cached = self.split(batch)
-        rows = rows.select(*self.order, "prefix", "event_ms", "end_ms", "size").persist(StorageLevel.MEMORY_AND_DISK)
-        batch_max = rows.agg(F.max("event_ms")).first()[0]
-        seen = max([v for v in (seen_before, batch_max) if v is not None], default=None)
-
-        seed = F.lit(seen_before) if seen_before is not None else None
-        marked = mark_late(
-            rows, list(self.order), width_ms=self.width_ms, delay_ms=self.delay_ms, seen_before_ms=seed, cached=cached
-        )
-        # Micro-batch plans run without adaptive execution, so the small
-        # aggregated tables are narrowed to at most the batch's own partition
-        # count rather than the session's shuffle width.
-        width = max(1, rows.rdd.getNumPartitions())
-        partial = marked.where(~F.col("late")).groupBy("prefix", "end_ms").agg(F.sum("size").alias("size"))
-        if open_before is not None:
-            partial = open_before.unionByName(partial).groupBy("prefix", "end_ms").agg(F.sum("size").alias("size"))
-        merged = partial.coalesce(width).persist(StorageLevel.MEMORY_AND_DISK)
-
-        closes_at = F.lit(seen - self.delay_ms if seen is not None else None).cast("bigint")
-        closed = merged.where(F.col("end_ms") <= closes_at)
-        still_open = merged.where(~F.coalesce(F.col("end_ms") <= closes_at, F.lit(False)))
-
-        tag = f"batch_id={batch_id}"
-        closed.select(
-            F.col("prefix").alias("sourceIp"), label_ms(F.col("end_ms")).alias("window"), "size"
-        ).write.mode("overwrite").parquet(os.path.join(self.totals_path, tag))
+        self.sink = sink
+
+    def release(self, rows: DataFrame, seen_before_ms: int | None, seen_ms: int | None, batch_id: int) -> None:
+        spark, cached = rows.sparkSession, []
+        seed = F.lit(seen_before_ms) if seen_before_ms is not None else None
+        marked = mark_late(rows, self.order, width_ms=self.width_ms, delay_ms=self.delay_ms, seen_before_ms=seed, cached=cached)
+        sums = marked.where(~F.col("late")).select("prefix", "end_ms", "size")
+        still_open = self.left_by_last(spark, "open", batch_id, sums.schema)
+        # Micro-batch plans run without adaptive execution, so the few sums are narrowed here.
+        sums = still_open.unionByName(sums).groupBy("prefix", "end_ms").agg(F.sum("size").alias("size"))
+        sums = sums.coalesce(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+        closed = F.coalesce(F.col("end_ms") <= F.lit(None if seen_ms is None else seen_ms - self.delay_ms).cast("bigint"), F.lit(False))
+        self.write(sums.where(closed).select(F.col("prefix").alias("sourceIp"), label_ms(F.col("end_ms")).alias("window"), "size"), "totals", batch_id)
         if self.sink is not None:
-            # An external sink sees the batch's closed totals, read back from
-            # their own folder; a replayed batch hands it the same rows again.
-            self.sink(spark.read.parquet(os.path.join(self.totals_path, tag)), batch_id)
-        bad.write.mode("overwrite").parquet(os.path.join(self.quarantine_path, tag))
-        marker = spark.range(1).select(
-            F.lit(None).cast("string").alias("prefix"), F.lit(None).cast("bigint").alias("end_ms"),
-            F.lit(None).cast("double").alias("size"), F.lit(seen).cast("bigint").alias("seen_ms"),
-        )
-        state = still_open.select("prefix", "end_ms", "size", F.lit(None).cast("bigint").alias("seen_ms"))
-        # The state is written last: it marks the batch as done.
-        state.unionByName(marker).coalesce(width).write.mode("overwrite").parquet(os.path.join(self.state_path, tag))
-        self._retire_old_states(spark, batch_id)
-        for df in (merged, rows, *cached):
+            # A batch that is run again hands its sink the same rows again.
+            self.sink(spark.read.parquet(self.path("totals", batch_id)), batch_id)
+        self.write(sums.where(~closed), "open", batch_id)
+        for df in (sums, *cached):
             df.unpersist()
 
-    def _retire_old_states(self, spark, batch_id: int) -> None:
-        """Remove state versions this handler wrote in this run that are more
-        than ``STATE_VERSIONS_KEPT`` batches old; versions from earlier runs
-        are left alone."""
-        self.written_states.append(batch_id)
-        for old in [b for b in self.written_states if b <= batch_id - STATE_VERSIONS_KEPT]:
-            _delete_path(spark, os.path.join(self.state_path, f"batch_id={old}"))
-            self.written_states.remove(old)
-
-
-# State versions kept behind the newest, as Spark keeps recent batches of its
-# own checkpoint; older ones are never read again.
-STATE_VERSIONS_KEPT = 10
-
-
-def _delete_path(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
 
 def seed_totals(earlier: DataFrame, out_path: str) -> None:
     """Start the stream's totals table with the rows it already holds

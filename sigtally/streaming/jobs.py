@@ -21,15 +21,17 @@ from ..operators import traffic as TR
 from ..operators.sink import merge_totals
 from ..plans.log_jobs import LOG_TABLE, ingest_lines, publish, published_records
 from ..plans.message_jobs import MESSAGE_TABLE
-from ..plans.topic_jobs import RECORD_TABLE, TOTALS_TABLE, TRAFFIC_FIELDS, land_into, landed_messages
+from ..plans.topic_jobs import RECORD_ORDER, RECORD_TABLE, TOTALS_TABLE, TRAFFIC_FIELDS, land_into, landed_messages, traffic_or_reason
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
 from ..session import new_work_path
 from ..sources.tables import read_table, read_written, stream_table
 from ..sources.topic import write_kafka
+from .arrival_order import Ends, last_positions, start_batches
 from .event_time import EventTimeTotals, emitted_totals, seed_totals
 
-RECORD_ORDER = ["record_time", "partition", "offset"]
 MESSAGE_ORDER = ["arrival_time", "arrival_seq"]
+#: Files that a batch reads at most when a table is read as a stream.
+FILES_PER_BATCH = 1000
 
 
 def _run(query: StreamingQuery) -> None:
@@ -42,43 +44,19 @@ def _run(query: StreamingQuery) -> None:
 
 
 def split_records(topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS):
-    """Micro-batch of topic records -> (usable traffic rows, quarantine, cached).
-
-    Decoding runs once per batch: the decoded batch is cached for both outputs
-    and released by the caller."""
-
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-        decoded = TP.decode_records(TP.of_topic(batch, topic), TRAFFIC_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-        projected = TR.project_traffic(TP.decoded_messages(decoded), keep=("topic", *RECORD_ORDER), width_ms=width_ms)
-        bad = TP.decode_errors(decoded).select("topic", "partition", "offset", "reason").unionByName(
-            projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-        )
-        return TR.valid_traffic(projected), bad, [decoded]
-
-    return split
+    """Micro-batch of topic records -> traffic rows, unusable ones with a ``reason``."""
+    return lambda batch: traffic_or_reason(TP.decode_records(TP.of_topic(batch, topic), TRAFFIC_FIELDS), width_ms)
 
 
 def split_landed(topic: str = DEFAULT_TOPIC, width_ms: int = WINDOW_MS):
-    """Micro-batch of landed typed messages (``landed_messages`` columns) ->
-    (usable traffic rows, quarantine, cached); nothing is decoded again."""
-
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-        projected = TR.project_traffic(TP.of_topic(batch, topic), keep=("topic", *RECORD_ORDER), width_ms=width_ms)
-        bad = projected.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
-        return TR.valid_traffic(projected), bad, []
-
-    return split
+    """Micro-batch of landed typed messages (``landed_messages`` columns) -> traffic rows,
+    unusable ones with a ``reason``; nothing is decoded again."""
+    return lambda batch: TR.project_traffic(TP.of_topic(batch, topic), keep=("topic", *RECORD_ORDER), width_ms=width_ms).drop("event_time")
 
 
 def split_messages(width_ms: int = WINDOW_MS):
-    """Micro-batch of decoded messages -> (usable traffic rows, quarantine, cached)."""
-
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-        projected = TR.project_traffic(batch, keep=tuple(MESSAGE_ORDER), width_ms=width_ms)
-        bad = projected.where(F.col("reason").isNotNull()).select("arrival_seq", "reason")
-        return TR.valid_traffic(projected), bad, []
-
-    return split
+    """Micro-batch of decoded messages -> traffic rows, unusable ones with a ``reason``."""
+    return lambda batch: TR.project_traffic(batch, keep=tuple(MESSAGE_ORDER), width_ms=width_ms).drop("event_time")
 
 
 def start_event_time_totals(
@@ -87,6 +65,8 @@ def start_event_time_totals(
     *,
     split,
     order: list[str],
+    ends: Ends | None = None,
+    idle_ms: int | None = None,
     width_ms: int = WINDOW_MS,
     delay_ms: int = DELAY_MS,
     available_now: bool = False,
@@ -94,31 +74,32 @@ def start_event_time_totals(
     sink=None,
 ) -> StreamingQuery:
     """Start a stream writing each window's total once closed to ``<out>/totals``
-    and, when given, to ``sink(totals, batch_id)`` (e.g. ``jdbc_sink``)."""
-    handler = EventTimeTotals(split, order, out_path, width_ms=width_ms, delay_ms=delay_ms, sink=sink)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_path, "checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    and, when given, to ``sink(totals, batch_id)`` (e.g. ``jdbc_sink``).
+
+    ``ends`` and ``idle_ms`` say which partitions rows wait for (see ``ArrivalOrder``)."""
+    handler = EventTimeTotals(split, order, out_path, ends=ends, idle_ms=idle_ms, width_ms=width_ms, delay_ms=delay_ms, sink=sink)
+    return start_batches(stream, handler, out_path, available_now=available_now, processing_time=processing_time)
 
 
-def traffic_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
+def traffic_stream(
+    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The flagship as a stream over topic records: each closed window's total,
     emitted once, with late rows dropped by the arrival-order rule."""
     out_path = out_path or new_work_path(spark, "traffic_stream")
     seed_totals(read_table(spark, folder, TOTALS_TABLE), out_path)
-    stream = stream_table(spark, folder, RECORD_TABLE)
-    _run(start_event_time_totals(stream, out_path, split=split_records(topic), order=RECORD_ORDER, available_now=True))
+    ends = last_positions(TP.of_topic(read_table(spark, folder, RECORD_TABLE), topic), RECORD_ORDER)
+    stream = stream_table(spark, folder, RECORD_TABLE, max_files_per_trigger=files_per_batch)
+    _run(start_event_time_totals(stream, out_path, split=split_records(topic), order=RECORD_ORDER, ends=ends, available_now=True))
     return emitted_totals(spark, out_path)
 
 
-def traffic_stream_messages(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def traffic_stream_messages(spark: SparkSession, folder: str, out_path: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Event-time totals over decoded messages read as a stream."""
     out_path = out_path or new_work_path(spark, "traffic_stream_messages")
-    stream = stream_table(spark, folder, MESSAGE_TABLE)
-    _run(start_event_time_totals(stream, out_path, split=split_messages(), order=MESSAGE_ORDER, available_now=True))
+    ends = last_positions(read_table(spark, folder, MESSAGE_TABLE), MESSAGE_ORDER)
+    stream = stream_table(spark, folder, MESSAGE_TABLE, max_files_per_trigger=files_per_batch)
+    _run(start_event_time_totals(stream, out_path, split=split_messages(), order=MESSAGE_ORDER, ends=ends, available_now=True))
     return emitted_totals(spark, out_path)
 
 
@@ -160,11 +141,7 @@ def start_log_ingest(
     bootstrap_servers: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    handler = IngestBatch(out_path, topic, bootstrap_servers)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_path, "checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(stream, IngestBatch(out_path, topic, bootstrap_servers), out_path, available_now=available_now)
 
 
 def log_ingest_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
@@ -189,12 +166,7 @@ class LandBatch:
 
 
 def start_topic_landing(stream: DataFrame, landed_path: str, topic: str = DEFAULT_TOPIC, *, available_now: bool = False) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(LandBatch(landed_path, topic)).option(
-        "checkpointLocation", os.path.join(landed_path, "checkpoint")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_batches(stream, LandBatch(landed_path, topic), landed_path, available_now=available_now)
 
 
 def topic_landing_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, landed_path: str | None = None) -> DataFrame:
@@ -221,14 +193,14 @@ class ArrivalBatch:
         self.processing_clock = processing_clock
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows, bad, cached = self.split(batch)
+        rows = self.split(batch).persist(StorageLevel.MEMORY_AND_DISK)
         clock = F.current_timestamp() if self.processing_clock else F.col("record_time")
         # Micro-batch plans run without adaptive execution, so the few sums are narrowed here.
-        sums = TR.window_totals(TR.arrival_windows(rows, clock)).coalesce(max(1, batch.rdd.getNumPartitions()))
+        sums = TR.window_totals(TR.arrival_windows(rows.where(F.col("reason").isNull()), clock)).coalesce(batch.sparkSession.sparkContext.defaultParallelism)
+        bad = rows.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
         for name, part in (("partial_totals", sums), ("quarantine", bad)):
             part.write.mode("overwrite").parquet(os.path.join(self.out_path, name, f"batch_id={batch_id}"))
-        for df in cached:
-            df.unpersist()
+        rows.unpersist()
 
 
 def start_arrival_totals(
@@ -253,12 +225,7 @@ def start_arrival_totals(
     the broker). ``current_totals`` reads the result.
     """
     handler = ArrivalBatch(out_path, split_landed(topic) if landed else split_records(topic), processing_clock)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", os.path.join(out_path, "checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_batches(stream, handler, out_path, available_now=available_now, processing_time=processing_time)
 
 
 def current_totals(spark: SparkSession, out_path: str) -> DataFrame:
@@ -270,7 +237,7 @@ def current_totals(spark: SparkSession, out_path: str) -> DataFrame:
 def arrival_traffic_job(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
     """Checkpointed totals per prefix and 10 s window of record arrival time."""
     out_path = out_path or new_work_path(spark, "arrival_traffic_job")
-    _run(start_arrival_totals(stream_table(spark, folder, RECORD_TABLE), out_path, topic=topic, available_now=True))
+    _run(start_arrival_totals(stream_table(spark, folder, RECORD_TABLE, max_files_per_trigger=FILES_PER_BATCH), out_path, topic=topic, available_now=True))
     totals = current_totals(spark, out_path)
     # The totals table after the upsert: pairs that the stream didn't meet keep their rows.
     merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
@@ -281,5 +248,5 @@ def arrival_traffic_job(spark: SparkSession, folder: str, topic: str = DEFAULT_T
 def arrival_traffic_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
     """Live totals per prefix over 10 s windows of processing time."""
     out_path = out_path or new_work_path(spark, "arrival_traffic_stream")
-    _run(start_arrival_totals(stream_table(spark, folder, RECORD_TABLE), out_path, topic=topic, processing_clock=True, available_now=True))
+    _run(start_arrival_totals(stream_table(spark, folder, RECORD_TABLE, max_files_per_trigger=FILES_PER_BATCH), out_path, topic=topic, processing_clock=True, available_now=True))
     return current_totals(spark, out_path)

@@ -7,6 +7,7 @@ import json
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sigtally.functions.text import strip_bom
@@ -81,7 +82,7 @@ def test_the_strict_ingest_returns_clean_lines(spark, tmp_path):
 
 def test_lost_state_is_an_error(spark, tmp_path):
     handler = EventTimeTotals(stream_jobs.split_messages(), stream_jobs.MESSAGE_ORDER, str(tmp_path))
-    with pytest.raises(RuntimeError, match="state is gone"):
+    with pytest.raises(AnalysisException, match="progress/batch_id=2"):
         handler(spark.read.parquet(data("sf0.001") + "/s11_messages.parquet"), 3)
 
 

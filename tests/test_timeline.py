@@ -136,14 +136,3 @@ def test_stream_resumes_after_failing_within_a_batch(spark, tmp_path):
     _run(spark, landing, out)
     assert totals(emitted_totals(spark, out)) == CLOSED
     assert emitted_totals(spark, out).count() == 2
-
-
-def test_old_state_versions_are_retired(spark, tmp_path):
-    from sigtally.streaming import event_time
-
-    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _land(spark, landing, [{i} for i in range(1, LINES + 1)])
-    _run(spark, landing, out)
-    kept = sorted(int(p.name.split("=")[1]) for p in (tmp_path / "out" / "state").iterdir() if p.name.startswith("batch_id="))
-    assert kept == list(range(LINES - event_time.STATE_VERSIONS_KEPT, LINES))
-    assert totals(emitted_totals(spark, out)) == CLOSED
