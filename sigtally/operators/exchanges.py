@@ -23,22 +23,26 @@ BOUND_MS = 10_000
 _KEY = ["procedure", "sequence_number", "requester", "responder"]
 
 
-def signalling_steps(messages: DataFrame) -> DataFrame:
-    """Requests and responses with a valid event time: ``arrival_seq, procedure,
-    sequence_number, requester, responder, cause, ms, is_response``."""
+def step_fields() -> list[Column]:
+    """What names an exchange, from a message's fields: ``procedure`` (null for messages that
+    are neither request nor response), ``sequence_number``, ``requester``, ``responder``; and
+    ``is_response``."""
     kind = F.col("message_type")
     is_response = kind.endswith(RESPONSE)
     procedure = F.when(is_response, F.regexp_replace(kind, RESPONSE + r"\z", "")).when(kind.endswith(REQUEST), F.regexp_replace(kind, REQUEST + r"\z", ""))
-    steps = messages.select(
-        "arrival_seq",
+    return [
         procedure.alias("procedure"),
-        "sequence_number",
+        F.col("sequence_number"),
         F.when(is_response, F.col("dest_ip")).otherwise(F.col("source_ip")).alias("requester"),
         F.when(is_response, F.col("source_ip")).otherwise(F.col("dest_ip")).alias("responder"),
-        "cause",
-        epoch_ms(event_time(F.col("timestamp"))).alias("ms"),
         is_response.alias("is_response"),
-    )
+    ]
+
+
+def signalling_steps(messages: DataFrame) -> DataFrame:
+    """Requests and responses with a valid event time: ``arrival_seq, procedure,
+    sequence_number, requester, responder, is_response, cause, ms``."""
+    steps = messages.select("arrival_seq", *step_fields(), "cause", epoch_ms(event_time(F.col("timestamp"))).alias("ms"))
     return keep_where(steps, F.col("ms").isNotNull() & F.col("procedure").isNotNull())
 
 
