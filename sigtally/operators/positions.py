@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 #: How Kafka writes the earliest offset.
 EARLIEST = -2
+POSITIONS = "group_id string, topic string, partition int, next_offset bigint, committed_at timestamp"
 
 
 def _positions_of(positions: DataFrame, group_id: str, topic: str) -> DataFrame:
@@ -94,6 +95,13 @@ def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def latest_positions(positions: DataFrame, stored_since: DataFrame) -> DataFrame:
+    """One row for each partition, with the greatest position of both tables."""
+    return positions.unionByName(stored_since).groupBy("group_id", "topic", "partition").agg(
+        F.max("next_offset").alias("next_offset"), F.max("committed_at").alias("committed_at")
+    )
+
+
 def commit_positions(positions: DataFrame, updated: DataFrame) -> DataFrame:
     """The position table after storing ``updated`` rows (stamped now)."""
     key = ["group_id", "topic", "partition"]

@@ -3,7 +3,8 @@
 An insert-only sink adds each total as a new row; with at-least-once delivery
 and windows that fire more than once this leaves exact repeats and pairs with
 several, growing totals. ``merge_totals`` is the idempotent alternative: it
-replaces the rows of every ``(sourceIp, window)`` it writes. The repair
+replaces the rows of every ``(sourceIp, window)`` it writes, and ``upsert_days`` writes
+only the days that change. The repair
 helpers find and remove what the insert-only sink left behind.
 """
 
@@ -34,6 +35,22 @@ def merge_totals(target: DataFrame, totals: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
+def upsert_days(target: DataFrame, totals: DataFrame, path: str) -> DataFrame:
+    """The table after ``merge_totals``, of which only the days that ``totals`` touches are written,
+    to the new folder ``path`` as partitions ``day=yyyy-MM-dd``. Each holds all rows of its day, so
+    it can take the place of that day's partition. Other days, and rows without a window, are read
+    from ``target`` as they are. ``totals`` is read several times, so it should be a written table.
+    """
+    day = F.left("window", F.lit(10)).alias("day")
+    days = totals.select(day).distinct()
+    stored = target.select(*COLUMNS, day)
+    merged = merge_totals(stored.join(days, "day", "left_semi"), totals).select("*", day)
+    # Rows of a day share few files, and a large day is split over several.
+    merged.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    written = target.sparkSession.read.schema(merged.schema).parquet(path)
+    return stored.join(days, "day", "left_anti").unionByName(written).select(*COLUMNS)
+
+
 def distinct_totals(target: DataFrame) -> DataFrame:
     """One row per distinct ``(sourceIp, window, size)``; NULLs and NaNs compare
     equal. Duplicates are removed map-side first (partial aggregation)."""

@@ -35,8 +35,8 @@ def sink_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The totals table after merging the flagship totals on (sourceIp, window)."""
-    target = read_table(spark, folder, TOTALS_TABLE)
-    return _write_and_read(spark, S.merge_totals(target, _new_totals(spark, folder)), "sink_upsert")
+    path = os.path.join(new_work_path(spark, "sink_upsert"), TOTALS_TABLE)
+    return S.upsert_days(read_table(spark, folder, TOTALS_TABLE), _new_totals(spark, folder), path)
 
 
 def sink_distinct(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,10 +18,10 @@ from ..operators import topic as TP
 from ..operators import traffic as TR
 from ..operators.landing import unlanded
 from ..operators.late import mark_late
-from ..operators.positions import commit_positions, new_records, next_positions, unread_records, until_positions
-from ..operators.sink import merge_totals, reconcile_totals
+from ..operators.positions import POSITIONS, commit_positions, latest_positions, new_records, next_positions, unread_records, until_positions
+from ..operators.sink import reconcile_totals, upsert_days
 from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, MESSAGE_FIELDS, WINDOW_MS
-from ..session import new_work_path
+from ..session import new_work_path, staged
 from ..sources.tables import read_table, read_written
 
 RECORD_TABLE = "s11_topic_records"
@@ -126,9 +126,7 @@ def run_traffic_job(
     Returns the new totals and the totals table after the upsert."""
     out = new_work_path(spark, "traffic_job")
     totals = _stage_and_total(decoded_topic(spark, folder, topic, TRAFFIC_FIELDS), out, width_ms, delay_ms)
-    merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
-    merged.write.parquet(os.path.join(out, TOTALS_TABLE))
-    return totals, spark.read.schema(merged.schema).parquet(os.path.join(out, TOTALS_TABLE))
+    return totals, upsert_days(read_table(spark, folder, TOTALS_TABLE), totals, os.path.join(out, TOTALS_TABLE))
 
 
 def traffic_job(
@@ -146,18 +144,27 @@ def traffic_job_upsert_table(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_job_new_records(
     spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP, topic: str = DEFAULT_TOPIC, out: str | None = None
 ) -> DataFrame:
-    """The flagship totals over the records that the group hasn't read yet. They are written to
-    ``<out>/totals``, as files to add to the totals table, and the position table with the
-    group's new positions follows. Stopped in between, a run is repeated rather than lost."""
+    """The flagship totals over the records that the group hasn't read yet.
+
+    ``out`` keeps the totals table, which starts with the rows of the one in ``folder``, and the
+    positions stored since. Each run inserts its totals in a folder named for the number of offsets
+    read before it, and then stores the new positions. A run that stopped in between is repeated and
+    replaces its own rows; one that finds no new records inserts none. A caller that runs the job
+    again passes the same ``out``.
+    """
     out = out or new_work_path(spark, "traffic_job_new_records")
-    records, positions = read_table(spark, folder, RECORD_TABLE), read_table(spark, folder, POSITIONS_TABLE)
+    records, table = read_table(spark, folder, RECORD_TABLE), os.path.join(out, TOTALS_TABLE)
+    stored = read_written(spark, os.path.join(out, POSITIONS_TABLE), POSITIONS)
+    positions = latest_positions(read_table(spark, folder, POSITIONS_TABLE), stored)
+    read_table(spark, folder, TOTALS_TABLE).select("sourceIp", "window", "size").write.mode("ignore").parquet(os.path.join(table, "read_before=-1"))
     # Fixed before the totals, so records that arrive meanwhile wait for the next run.
-    updated = next_positions(records, positions, group_id, topic)
-    updated.write.parquet(os.path.join(out, "next_positions"))
-    updated = spark.read.schema(updated.schema).parquet(os.path.join(out, "next_positions"))
+    updated = staged(next_positions(records, positions, group_id, topic), "next_positions")
     fresh = until_positions(new_records(records, positions, group_id, topic), updated).withColumnRenamed("record_time", "timestamp")
-    totals = _stage_and_total(TP.decode_records(fresh, TRAFFIC_FIELDS), out, WINDOW_MS, DELAY_MS)
-    commit_positions(positions, updated).write.parquet(os.path.join(out, POSITIONS_TABLE))
+    totals = _stage_and_total(TP.decode_records(fresh, TRAFFIC_FIELDS), new_work_path(spark, "new_records"), WINDOW_MS, DELAY_MS)
+    if not totals.isEmpty():
+        before = positions.where((F.col("group_id") == group_id) & (F.col("topic") == topic)).agg(F.coalesce(F.sum("next_offset"), F.lit(0))).first()[0]
+        totals.write.mode("overwrite").parquet(os.path.join(table, f"read_before={before}"))
+    updated.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(out, POSITIONS_TABLE))
     return totals
 
 

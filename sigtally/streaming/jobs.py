@@ -18,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import topic as TP
 from ..operators import traffic as TR
-from ..operators.sink import merge_totals
+from ..operators.sink import upsert_days
 from ..plans.log_jobs import LOG_TABLE, ingest_lines, publish, published_records
 from ..plans.message_jobs import MESSAGE_TABLE
 from ..plans.topic_jobs import RECORD_ORDER, RECORD_TABLE, TOTALS_TABLE, TRAFFIC_FIELDS, land_into, landed_messages, traffic_or_reason
 from ..schema import DEFAULT_TOPIC, DELAY_MS, WINDOW_MS
-from ..session import new_work_path
+from ..session import new_work_path, staged
 from ..sources.tables import read_table, read_written, stream_table
 from ..sources.topic import write_kafka
 from .arrival_order import Ends, last_positions, start_batches
@@ -234,15 +234,22 @@ def current_totals(spark: SparkSession, out_path: str) -> DataFrame:
     return sums.groupBy("sourceIp", "window").agg(F.sum("size").alias("size"))
 
 
+def run_arrival_traffic_job(
+    spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Total the topic by record arrival time in checkpointed batches, and upsert the totals into the
+    totals table. Returns the new totals and the table after the upsert."""
+    out_path = out_path or new_work_path(spark, "arrival_traffic_job")
+    stream = stream_table(spark, folder, RECORD_TABLE, max_files_per_trigger=FILES_PER_BATCH)
+    _run(start_arrival_totals(stream, out_path, topic=topic, available_now=True))
+    totals = staged(current_totals(spark, out_path), "arrival_totals")
+    table = upsert_days(read_table(spark, folder, TOTALS_TABLE), totals, os.path.join(new_work_path(spark, "arrival_upsert"), TOTALS_TABLE))
+    return totals, table
+
+
 def arrival_traffic_job(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:
     """Checkpointed totals per prefix and 10 s window of record arrival time."""
-    out_path = out_path or new_work_path(spark, "arrival_traffic_job")
-    _run(start_arrival_totals(stream_table(spark, folder, RECORD_TABLE, max_files_per_trigger=FILES_PER_BATCH), out_path, topic=topic, available_now=True))
-    totals = current_totals(spark, out_path)
-    # The totals table after the upsert: pairs that the stream didn't meet keep their rows.
-    merged = merge_totals(read_table(spark, folder, TOTALS_TABLE), totals)
-    merged.write.parquet(os.path.join(new_work_path(spark, "arrival_totals"), TOTALS_TABLE))
-    return totals
+    return run_arrival_traffic_job(spark, folder, topic, out_path)[0]
 
 
 def arrival_traffic_stream(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC, out_path: str | None = None) -> DataFrame:

@@ -157,11 +157,11 @@ def _event_ms(text):
     return (t - datetime.datetime(1970, 1, 1)) // datetime.timedelta(milliseconds=1)
 
 
-def flagship_by_rows(folder, drop_late=True):
-    """Replay the topic in arrival order, one record at a time."""
+def flagship_by_rows(folder, drop_late=True, unread=lambda r: True):
+    """Replay the topic's ``unread`` records in arrival order, one at a time."""
     rows = []
     for r, fields, err in _decoded_by_rows(folder):
-        if err:
+        if err or not unread(r):
             continue
         ms, prefix = _event_ms(fields["timestamp"]), _prefix(fields["source_ip"])
         if ms is None or prefix is None:
