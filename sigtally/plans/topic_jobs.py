@@ -19,6 +19,7 @@ from ..operators import traffic as TR
 from ..operators.landing import unlanded
 from ..operators.late import mark_late
 from ..operators.positions import POSITIONS, commit_positions, latest_positions, new_records, next_positions, unread_records, until_positions
+from ..operators.ranges import RANGES, unread
 from ..operators.sink import reconcile_totals, upsert_days
 from ..schema import DEFAULT_TOPIC, DELAY_MS, FIELD_NAMES, MESSAGE_FIELDS, WINDOW_MS
 from ..session import new_work_path, staged
@@ -241,6 +242,36 @@ def land_into(spark: SparkSession, records: DataFrame, landed_path: str, batch_i
     tagged.write.mode("append" if batch_id is None else "overwrite").partitionBy("kind").parquet(target)
 
 
+GAPS = "topic string, partition int, first_offset bigint, last_offset bigint, records bigint, landed bigint, undecodable bigint"
+
+
+def fill_gaps(spark: SparkSession, records: DataFrame, ranges: DataFrame, out: str) -> DataFrame:
+    """Land the ``records`` (one topic, Kafka's columns) whose offsets are in none of ``ranges``, nor
+    in those that earlier runs stored in ``out``.
+
+    Records go to the landing folder ``out``, and then the ranges read to ``<out>/read_ranges``. A
+    run that stopped in between finds its records landed and doesn't land them again. Returns a row
+    for each gap: its records, and how many of them could be decoded.
+    """
+    stored = os.path.join(out, "read_ranges")
+    ranges = staged(ranges.select(*_names(RANGES)).unionByName(read_written(spark, stored, RANGES)), "ranges")
+    missing = staged(unread(records, ranges), "missing")
+    land_into(spark, missing.drop("gap"), out)
+    # What an interrupted run had landed counts too.
+    landed = _read_if_exists(spark, os.path.join(out, "records")).select("topic", "partition", "offset", "kind")
+    found = unread(landed, ranges).groupBy("topic", "partition", "gap").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count("*").alias("records"),
+        F.count_if(F.col("kind") == "message").alias("landed"), F.count_if(F.col("kind") != "message").alias("undecodable"),
+    )
+    found = staged(found.select(*_names(GAPS)), "gaps")
+    found.select(*_names(RANGES)).write.mode("append").parquet(stored)
+    return found
+
+
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
 def landed_messages(spark: SparkSession, landed_path: str) -> DataFrame:
     """The typed table of a landing folder."""
     records = read_written(spark, os.path.join(landed_path, "records"), LANDED_SCHEMA)
