@@ -7,7 +7,8 @@ varint (negative numbers take ten bytes) and ``size`` as an 8-byte
 little-endian double holding its raw bits (NaN payloads survive).
 
 Decoding has to walk bytes in any field order, so it runs as an Arrow-batched
-UDF on the protobuf runtime. It accepts any field order, repeated tags
+UDF: plain records are decoded together with NumPy, and the protobuf runtime
+takes the rest. It accepts any field order, repeated tags
 (last wins) and unknown tags, turns invalid UTF-8 into U+FFFD, and reports
 ``malformed`` for bytes that are not a protobuf encoding and
 ``missing_field`` when a required tag (1-5, 13) is absent.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,7 +117,90 @@ def message_class():
 
 def decode_array(values: pa.Array, names: list[str], cls=None) -> pa.StructArray:
     """The fields ``names`` and ``error`` of each wire value. All are null where there is an
-    error, and absent fields are null; a NaN size stays NaN."""
+    error, and absent fields are null; a NaN size stays NaN.
+
+    Plain records are decoded together, the next field of all of them at a time. The others go
+    through the protobuf runtime one by one.
+    """
+    plain, others = _decode_plain(values, names)
+    if not len(others):
+        return plain
+    order = np.arange(len(values))
+    order[others] = len(values) + np.arange(len(others))
+    return pa.concat_arrays([plain, _decode_each(values.take(pa.array(others)), names, cls)]).take(pa.array(order))
+
+
+_ARROW = {"string": pa.string(), "int32": pa.int32(), "double": pa.float64()}
+#: What a tag's first byte says of the field's place in the layout; -1 for anything unknown.
+_WIRE = {"string": 2, "int32": 0, "double": 1}
+_FIELD_AT = np.full(256, -1)
+_FIELD_AT[[f.tag << 3 | _WIRE[f.kind] for f in MESSAGE_FIELDS]] = range(len(MESSAGE_FIELDS))
+_IS_TEXT = np.array([f.kind == "string" for f in MESSAGE_FIELDS] + [False])  # the last is for -1
+_NUMBER = next(i for i, f in enumerate(MESSAGE_FIELDS) if f.kind == "int32")
+#: Bytes that may be read past a value's end before that is noticed.
+_MARGIN = 16
+
+
+def _decode_plain(values: pa.Array, names: list[str]) -> tuple[pa.StructArray, np.ndarray]:
+    """The decoded values, and the places of those left to the runtime: damaged ones, and those
+    with unknown fields, numbers of 2^28 and more or below 0, texts of 16 KB and more, or other
+    characters than ASCII in ``names``."""
+    values = values.cast(pa.binary())
+    count = len(values)
+    bounds = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + count + 1].astype(np.int64)
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    data, bounds = np.concatenate([data, np.zeros(_MARGIN, np.uint8)]), bounds - bounds[0]
+    at, end = bounds[:-1].copy(), bounds[1:]
+    starts = np.zeros((len(MESSAGE_FIELDS), count), np.int64)
+    sizes = np.full((len(MESSAGE_FIELDS), count), -1)  # below 0: absent
+    plain = np.ones(count, bool)
+    rows = np.nonzero(at < end)[0]
+    while len(rows):
+        here = at[rows]
+        field = _FIELD_AT[data[here]]
+        text, first, second = _IS_TEXT[field], data[here + 1], data[here + 2]
+        long = text & (first >= 128)
+        size = np.where(text, first & 127, 8) + np.where(long, second.astype(np.int64) << 7, 0)
+        start = here + 1 + text + long
+        known = (field >= 0) & ~(long & (second >= 128))
+        numbers = np.nonzero(field == _NUMBER)[0]
+        last = data[here[numbers, None] + np.arange(1, 5)] < 128
+        size[numbers] = last.argmax(axis=1) + 1
+        known[numbers] &= last.any(axis=1)
+        known &= start + size <= end[rows]
+        plain[rows[~known]] = False
+        rows, field, start, size = rows[known], field[known], start[known], size[known]
+        starts[field, rows], sizes[field, rows] = start, size  # of a repeated field, the last counts
+        at[rows] = start + size
+        rows = rows[at[rows] < end[rows]]
+
+    complete = (sizes[[i for i, f in enumerate(MESSAGE_FIELDS) if f.required]] >= 0).all(axis=0)
+    other_text = np.concatenate([[0], np.cumsum(data >= 128, dtype=np.int32)])
+    arrays = []
+    for i, f in enumerate(MESSAGE_FIELDS):
+        if f.name not in names:
+            continue
+        absent = (sizes[i] < 0) | ~complete
+        start, size = starts[i], np.where(absent, 0, sizes[i])
+        if f.kind == "string":
+            plain &= other_text[start + size] == other_text[start]
+            ends = np.concatenate([[0], np.cumsum(size)])
+            texts = data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+            valid = pa.py_buffer(np.packbits(~absent, bitorder="little"))
+            arrays.append(pa.Array.from_buffers(pa.string(), count, [valid, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(texts)]))
+        elif f.kind == "int32":
+            parts = [np.where(n < size, (data[start + n] & 127).astype(np.int64) << 7 * n, 0) for n in range(4)]
+            arrays.append(pa.array(sum(parts).astype(np.int32), mask=absent))
+        else:
+            bits = np.ascontiguousarray(data[start[:, None] + np.arange(8)]).view("<f8").ravel()
+            arrays.append(pa.array(bits, mask=absent, from_pandas=False))
+    errors = pa.array(np.where(complete, "", MISSING_FIELD), mask=complete)
+    found = pa.StructArray.from_arrays([*arrays, errors.cast(pa.string())], names=[*(f.name for f in MESSAGE_FIELDS if f.name in names), "error"])
+    return found, np.nonzero(~plain)[0]
+
+
+def _decode_each(values: pa.Array, names: list[str], cls=None) -> pa.StructArray:
+    """``decode_array`` by the protobuf runtime."""
     from google.protobuf.message import DecodeError
 
     msg = (cls or message_class())()
@@ -135,8 +220,7 @@ def decode_array(values: pa.Array, names: list[str], cls=None) -> pa.StructArray
         for f in fields:
             x = getattr(msg, f.name) if error is None and (f.required or msg.HasField(f.name)) else None
             found[f.name].append(x.decode("utf-8", "replace") if isinstance(x, bytes) else x)
-    kinds = {"string": pa.string(), "int32": pa.int32(), "double": pa.float64()}
-    arrays = [pa.array(found[f.name], type=kinds[f.kind]) for f in fields]
+    arrays = [pa.array(found[f.name], type=_ARROW[f.kind]) for f in fields]
     return pa.StructArray.from_arrays([*arrays, pa.array(errors, type=pa.string())], names=[*(f.name for f in fields), "error"])
 
 

@@ -84,4 +84,4 @@ def reason_counts(projected: DataFrame) -> DataFrame:
 def fail_on_unusable(projected: DataFrame, ident: Column) -> DataFrame:
     """Valid rows, but the job fails at a row with a bad time or address."""
     message = F.concat(F.lit("unusable message "), ident.cast("string"), F.lit(": "), F.col("reason"))
-    return valid_traffic(projected.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull()))
+    return keep_where(projected, F.when(F.col("reason").isNotNull(), F.raise_error(message)).isNull())

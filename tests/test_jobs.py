@@ -125,8 +125,8 @@ def test_topic_decode_matches_row_rules(spark, folder):
         if err:
             bad.append((*ident, len(r["value"] or b""), err))
         else:
-            good.append((*ident, *[fields[n] for n in names]))
-    got = topic_jobs.topic_decode(spark, data(folder)).drop("record_time").collect()
+            good.append((*ident, r["timestamp"], *[fields[n] for n in names]))
+    got = topic_jobs.topic_decode(spark, data(folder)).collect()
     assert as_set(got) == as_set(good)
     assert as_set(topic_jobs.topic_decode_errors(spark, data(folder)).collect()) == as_set(bad)
 

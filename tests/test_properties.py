@@ -1,13 +1,14 @@
 """Properties of the operators, and checks on the physical plans."""
 
 import math
+import random
 
 import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sigtally.functions.wire import decode_array, encode_message
+from sigtally.functions.wire import _decode_each, _decode_plain, decode_array, encode_message
 from sigtally.operators.late import mark_late
 from sigtally.operators.traffic import project_traffic, valid_traffic, window_totals
 from sigtally.plans import log_jobs, message_jobs
@@ -50,6 +51,23 @@ def test_decoding_inverts_encoding(spark, batch):
                 assert got == want, n
 
 
+def test_damaged_records_decode_as_the_runtime_does(spark):
+    """Bytes of real records are changed, cut, added and put in at random, which the test makes up."""
+    rng = random.Random(12)
+    values = [r.value for r in spark.read.parquet(data("sf0.001") + "/s11_topic_records.parquet").select("value").collect() if r.value]
+    damaged = [None, b""]
+    for _ in range(20_000):
+        value = bytearray(rng.choice(values))
+        for _ in range(rng.choice([0, 1, 3])):
+            at = rng.randrange(len(value) + 1)
+            value[at : at + rng.choice([0, 1, 1, 500])] = rng.randbytes(rng.choice([0, 1, 1, 5]))
+        damaged.append(bytes(value))
+    values = pa.array(damaged, pa.binary())
+    assert len(_decode_plain(values, NAMES)[1]) < len(damaged) - 1000  # both ways are used
+    for names in (NAMES, ["timestamp", "size"]):
+        assert repr(decode_array(values, names).to_pylist()) == repr(_decode_each(values, names).to_pylist())
+
+
 def test_window_totals_add_up_to_the_input(spark):
     msgs = spark.read.parquet(data("sf0.001") + "/s11_messages.parquet")
     usable = valid_traffic(project_traffic(msgs)).where(~F.isnan("size"))
