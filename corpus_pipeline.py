@@ -41,10 +41,15 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return named.select(*columns)
 
 
+def _with_digest(docs: DataFrame) -> DataFrame:
+    """``doc`` (all columns), ``doc_id``, ``text`` and ``_text``, the text's digest."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text", F.md5(F.col("text").cast("binary")).alias("_text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the least id of each group of near-duplicates. Rows that repeat both id
     and text count as one document; a missing id comes last."""
-    keyed = docs.withColumn("_text", F.md5(F.col("text").cast("binary")))
+    keyed = _with_digest(docs)
     found = simhash.near_duplicates(keyed, shingle=4, max_bits=4, keep=("_text",))
     each = found.groupBy("doc_id", "_text", "root").agg(F.count("*").alias("rows"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_text", "rows")).alias("first")
@@ -55,16 +60,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
         return keyed.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text").eqNullSafe(F.col("_digest")), "left_semi")
 
     once, again = matching(kept.where("rows = 1")), matching(kept.where("rows > 1"))
-    return once.union(again.dropDuplicates(["doc_id", "_text"])).select(*docs.columns)
+    return once.union(again.dropDuplicates(["doc_id", "_text"])).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that overlap no benchmark item. A text's digest stands for its document, so
-    missing and repeated ids do no harm."""
-    keyed = docs.withColumn("_text", F.md5(F.col("text").cast("binary")))
+    """Documents that overlap no benchmark item. Items of fewer than five words don't count, since
+    clean texts hold such phrases too. A text's digest stands for its document, so missing and
+    repeated ids do no harm."""
+    keyed = _with_digest(docs)
     found = decontamination.benchmark_overlaps(keyed, read_table(spark, folder, "benchmark"), key="_text")
+    found = found.where(F.col("item_words") >= decontamination.SPAN)
     found = staged(found.select("_text").distinct(), "contaminated-texts")
-    return keyed.join(broadcast_if_small(found, BROADCAST_KEYS), "_text", "left_anti").select(*docs.columns)
+    return keyed.join(broadcast_if_small(found, BROADCAST_KEYS), "_text", "left_anti").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
