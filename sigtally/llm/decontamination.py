@@ -21,8 +21,10 @@ MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 SPAN = 5
 #: Words in a compared window, and the share of them that must agree.
 WINDOW, AGREE = 13, 0.8
-#: Scripts that put no spaces between words. Each of their letters counts as a word.
+#: Scripts that put no spaces between words. Each of their letters counts as a word. All lie above
+#: U+0DFF, which is quicker to look for.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+_MAY_BE_UNSPACED = r"[^\x00-\x{0DFF}]"
 #: Benchmarks with at most so many seeds (about 40 bytes each) are broadcast.
 BROADCAST_SEEDS = 1_000_000
 
@@ -31,7 +33,7 @@ def word_hashes(text: Column) -> Column:
     """Hashes of a text's words: lower-cased runs of letters and digits, or single letters of
     scripts without spaces."""
     text = F.coalesce(text, F.lit(""))
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    text = F.when(text.rlike(_MAY_BE_UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
