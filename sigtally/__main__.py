@@ -15,6 +15,7 @@ import sys
 
 from .plans import log_jobs, message_jobs, sink_jobs, topic_jobs
 from .session import build_session
+from .streaming import deduplicated, unanswered
 from .streaming import jobs as stream_jobs
 
 JOBS = {
@@ -34,6 +35,8 @@ JOBS = {
         (sink_jobs, ["sink_append", "sink_upsert", "sink_distinct", "sink_conflicts"]),
         (stream_jobs, ["traffic_stream", "traffic_stream_messages", "log_ingest_stream", "topic_landing_stream",
                        "arrival_traffic_job", "arrival_traffic_stream"]),
+        (unanswered, ["unanswered_requests_stream"]),
+        (deduplicated, ["topic_deduplicated_stream"]),
     )
     for name in names
 }
