@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_work_path
+from .. import session
 
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back: its lineage
-    ends there, so later steps neither repeat its work nor lose it with an
-    executor, and the planner knows its size."""
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+#: Writes a table to the shared work folder and reads it back.
+staged = session.staged
 
 
 def id_bucket(doc_id: Column, buckets: int) -> Column:
