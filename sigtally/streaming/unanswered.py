@@ -3,18 +3,18 @@
 Two streams share the work. The first puts the topic's records in order of arrival and writes requests
 and responses, each with the greatest event time seen before it, so that what came too late is known
 whatever the batches. After each batch it writes a mark with the greatest event time so far. The second
-stream keeps open requests in Spark's keyed state. The marks are its watermark, and a timer reports
-each request that is still open when the watermark reaches its end.
+stream joins requests with their responses. Spark keeps both in its state. The marks are the watermark,
+and a request that has no response when the watermark reaches its end is reported.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.timefmt import epoch_ms, event_time
 from ..operators import topic as TP
@@ -75,49 +75,38 @@ class OrderedSteps(ArrivalOrder):
         self.write(mark, "steps/marks", batch_id)
 
 
-class OpenRequests(StatefulProcessor):
-    """Keeps one exchange's open requests and its responses until no event can change their fate.
+def unanswered(steps: DataFrame) -> DataFrame:
+    """Each request that closed without a response, from a stream of steps and marks.
 
-    If a batch of the first stream is run again, its rows come twice. They are the same requests
-    then, and those that have closed are past the watermark.
+    A request's watermark goes by when it ``closes``, a response's by when it ``came``. Both are in
+    terms of the greatest event time seen.
     """
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.requests = handle.getMapState("requests", "partition int, offset bigint", "topic string, event_ms bigint")
-        self.responses = handle.getMapState("responses", "event_ms bigint, seen_ms bigint", "topic string")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        for row in rows:
-            closes = row.event_ms + CLOSES_MS
-            if closes <= timerValues.getCurrentWatermarkInMs():
-                continue
-            seen = row.event_ms if row.seen_ms is None else row.seen_ms
-            if row.is_response:
-                self.responses.updateValue((row.event_ms, seen), (row.topic,))
-                answered = [at for at, request in self.requests.iterator() if answers(row.event_ms, seen, request[1])]
-                for at in answered:
-                    self.requests.removeKey(at)
-            elif not any(answers(*response, row.event_ms) for response in self.responses.keys()):
-                self.requests.updateValue((row.partition, row.offset), (row.topic, row.event_ms))
-            self.handle.registerTimer(closes)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        event_ms = expiredTimerInfo.getExpiryTimeInMs() - CLOSES_MS
-        for at, request in [r for r in self.requests.iterator() if r[1][1] == event_ms]:
-            self.requests.removeKey(at)
-            yield Row(topic=request[0], partition=at[0], offset=at[1], event_ms=event_ms, **dict(zip(_KEY, key, strict=True)))
-        for response in [r for r in self.responses.keys() if r[0] == event_ms]:
-            self.responses.removeKey(response)
-
-    def close(self) -> None:
-        pass
-
-
-def answers(response_ms: int, seen_ms: int, request_ms: int) -> bool:
-    """Whether a response answers a request of the same exchange, and came before it closed."""
-    return 0 <= response_ms - request_ms <= BOUND_MS and seen_ms < request_ms + CLOSES_MS
+    # These conditions read the watermark's column, so they stay behind it and the marks reach it.
+    closes = F.timestamp_millis(F.coalesce(F.unix_millis("mark"), "event_ms") + CLOSES_MS)
+    requests = steps.withColumn("closes", closes).withWatermark("closes", f"{CLOSES_MS} milliseconds")
+    requests = requests.where(~F.coalesce("is_response", F.col("closes").isNotNull()))
+    # If a batch of the first stream is run again, its rows come twice.
+    requests = requests.select("topic", "partition", "offset", "event_ms", *_KEY, "closes").dropDuplicates(["partition", "offset", *_KEY, "closes"])
+
+    # A row as old as the watermark counts as late, but a response may come without a greater event
+    # time. Half a millisecond keeps it, and watermarks are whole ones.
+    came = F.timestamp_micros(F.coalesce(F.unix_millis("mark"), F.greatest("event_ms", "seen_ms")) * 1000 + 500)
+    responses = steps.withColumn("came", came).withWatermark("came", "0 seconds").where(F.coalesce("is_response", F.col("came").isNull()))
+    # With names of their own, both sides share one read of the steps. Only marks lack these fields; with
+    # nulls left, the join would filter the marks out before they reach the watermark.
+    responses = responses.select("came", F.col("event_ms").alias("response_ms"), *[F.col(c).alias(f"response_{c}") for c in _KEY]).fillna("").fillna(0)
+
+    same = reduce(Column.__and__, (F.col(c) == F.col(f"response_{c}") for c in _KEY))
+    in_time = (F.col("response_ms") - F.col("event_ms")).between(0, BOUND_MS) & (F.col("came") < F.col("closes"))
+    # This follows from the rest. It tells Spark when a response can be forgotten.
+    forget = F.col("closes") <= F.col("came") + F.expr(f"interval {CLOSES_MS} milliseconds")
+    found = requests.join(responses, same & in_time & forget, "left_outer").where(F.col("came").isNull())
+    found = found.select("topic", "partition", "offset", F.timestamp_millis("event_ms").alias("event_time"), *_KEY)
+
+    # Spark goes by the least of all watermarks. This part has no rows, only the marks' watermark, so
+    # steps that can be seen before the rest of their batch don't make the rest late.
+    marks = steps.withWatermark("mark", "0 seconds").where(F.year("mark") < 0)
+    return found.unionByName(marks.select("topic", "partition", "offset", F.col("mark").alias("event_time"), *_KEY))
 
 
 def start_ordered_steps(stream: DataFrame, out_path: str, topic: str = DEFAULT_TOPIC, *, ends: Ends | None = None, idle_ms: int | None = None, **trigger) -> StreamingQuery:
@@ -128,7 +117,7 @@ def start_ordered_steps(stream: DataFrame, out_path: str, topic: str = DEFAULT_T
 def start_unanswered_requests(spark: SparkSession, out_path: str, *, available_now: bool = False) -> StreamingQuery:
     """Start reporting unanswered requests to ``<out>/unanswered``, from what
     ``start_ordered_steps`` writes to the same folder."""
-    # Timers need the RocksDB state store. A session of its own leaves the caller's settings alone.
+    # RocksDB keeps the state off the heap. A session of its own leaves the caller's settings alone.
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     # Spark polls a store's memory use from another thread, which can crash as the store closes. An
@@ -136,12 +125,7 @@ def start_unanswered_requests(spark: SparkSession, out_path: str, *, available_n
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.memoryUpdateIntervalMs", 1 << 60)
     session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
     steps = session.readStream.schema(STEPS).option("recursiveFileLookup", True).parquet(os.path.join(out_path, "steps"))
-    # The condition reads the mark, so it stays behind the watermark.
-    steps = steps.withWatermark("mark", "0 seconds").where(F.col("mark").isNull())
-    found = steps.groupBy(*_KEY).transformWithState(OpenRequests(), UNANSWERED.replace("event_time timestamp", "event_ms bigint"), "Append", "EventTime")
-    columns = [field.split()[0] for field in UNANSWERED.split(", ")]
-    found = found.withColumn("event_time", F.timestamp_millis("event_ms")).select(columns)
-    writer = found.writeStream.format("parquet").option("path", os.path.join(out_path, "unanswered"))
+    writer = unanswered(steps).writeStream.format("parquet").option("path", os.path.join(out_path, "unanswered"))
     writer = writer.option("checkpointLocation", os.path.join(out_path, "unanswered_checkpoint"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
